@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carestar.functions.columns import rows
+from carestar.operators.normalize import MODEL_CTES
 
 IDENTITY = ["name", "age", "gender"]
 
@@ -144,3 +145,32 @@ def patient_record_linkage(records: DataFrame, age_drift: int = 1) -> DataFrame:
     )
     return keyed.join(clusters, ["_kn", "_kg", "age"]).select("record_id", "cluster_id", "cluster_size")
 
+
+
+# ------------------------------------------------------------ reference SQL
+# Brute-force DuckDB statements (pairwise within an identity or a room) that
+# state what the distributed versions above return.
+
+READMISSIONS_WITHIN_30_DAYS_SQL = MODEL_CTES + """, u AS (
+  SELECT * FROM records WHERE name IS NOT NULL AND age IS NOT NULL AND gender IS NOT NULL
+    AND admission_date IS NOT NULL AND discharge_date IS NOT NULL),
+cand AS (
+  SELECT r.record_id, r.name, r.age, r.gender, r.discharge_date, min(s.admission_date) AS next_date
+  FROM u r JOIN u s ON r.name = s.name AND r.age = s.age AND r.gender = s.gender
+    AND s.admission_date > r.admission_date
+  GROUP BY 1, 2, 3, 4, 5)
+SELECT c.record_id, min(s.record_id) AS next_record_id,
+  CAST(date_diff('day', c.discharge_date, c.next_date) AS INTEGER) AS gap_days
+FROM cand c JOIN u s ON c.name = s.name AND c.age = s.age AND c.gender = s.gender AND s.admission_date = c.next_date
+GROUP BY c.record_id, c.discharge_date, c.next_date
+HAVING date_diff('day', c.discharge_date, c.next_date) BETWEEN 0 AND 30"""
+
+ROOM_OVERLAP_CONFLICTS_SQL = MODEL_CTES + """, st AS (
+  SELECT record_id, hospital, room_number, admission_date, discharge_date FROM records
+  WHERE hospital IS NOT NULL AND room_number IS NOT NULL AND admission_date IS NOT NULL
+    AND discharge_date IS NOT NULL AND discharge_date >= admission_date)
+SELECT a.record_id AS first_record_id, b.record_id AS second_record_id, a.hospital, a.room_number,
+  CAST(date_diff('day', greatest(a.admission_date, b.admission_date), least(a.discharge_date, b.discharge_date)) + 1
+    AS INTEGER) AS overlap_days
+FROM st a JOIN st b ON a.hospital = b.hospital AND a.room_number = b.room_number AND a.record_id < b.record_id
+  AND a.admission_date <= b.discharge_date AND b.admission_date <= a.discharge_date"""

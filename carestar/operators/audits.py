@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carestar.functions.columns import epoch_day_start_seconds, rows, stay_days
-from carestar.operators.normalize import JOIN_VALUES, identity_patients
+from carestar.operators.normalize import JOIN_VALUES, MODEL_CTES, identity_patients
 
 SECONDS_PER_DAY = 86400
 
@@ -305,3 +305,127 @@ def billing_outliers_by_condition(records: DataFrame, threshold: float = 3.0) ->
         .where(F.abs("z_score") > threshold)
     )
 
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements stating what each audit returns, over the landed tables.
+
+ROW_COUNTS_SQL = MODEL_CTES + """SELECT 'admission_records' AS table_name, count(*) AS row_count FROM admission_records
+UNION ALL SELECT 'records', count(*) FROM records
+UNION ALL SELECT 'hospital', count(*) FROM hospital
+UNION ALL SELECT 'doctors', count(*) FROM doctors
+UNION ALL SELECT 'insurance_provider', count(*) FROM insurance_provider
+UNION ALL SELECT 'patient', count(*) FROM patient
+UNION ALL SELECT 'admission', count(*) FROM fact"""
+
+RECONCILE_DISTINCT_PROVIDERS_SQL = MODEL_CTES + """SELECT
+  (SELECT count(DISTINCT provider_name) FROM fact) AS fact_providers,
+  (SELECT count(DISTINCT insurance_provider) FROM records) AS raw_providers"""
+
+DUPLICATE_PATIENT_ADMISSIONS_SQL = MODEL_CTES + (
+    "SELECT patient_id, count(*) AS occurrences FROM fact GROUP BY 1 HAVING count(*) > 1"
+)
+
+MISSING_PROVIDER_FIELDS_SQL = "SELECT id, provider_name FROM payer_registry WHERE id IS NULL OR provider_name IS NULL"
+
+RECONCILE_BILLING_TOTALS_SQL = MODEL_CTES + """SELECT
+  CAST((SELECT sum(billing_amount) FROM billed) AS DECIMAL(38,5)) AS sum_admission,
+  CAST((SELECT sum(billing_amount) FROM records) AS DECIMAL(38,5)) AS sum_hd"""
+
+_TEXT_COLUMNS = {
+    "name", "gender", "blood_type", "medical_condition", "date_of_admission", "doctor", "hospital",
+    "insurance_provider", "admission_type", "discharge_date", "medication", "test_results",
+}
+
+COLUMN_PROFILE_SQL = "WITH rd AS (SELECT DISTINCT * FROM admission_records)\n" + "\nUNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_count, count(DISTINCT {c}) AS distinct_count, "
+    + (
+        f"CAST(min(length({c})) AS INTEGER) AS min_length, CAST(max(length({c})) AS INTEGER) AS max_length"
+        if c in _TEXT_COLUMNS
+        else "CAST(NULL AS INTEGER) AS min_length, CAST(NULL AS INTEGER) AS max_length"
+    )
+    + " FROM rd"
+    for c in PROFILE_COLUMNS
+)
+
+CATEGORY_VALUE_AUDIT_SQL = MODEL_CTES + "\nUNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {c} AS value, count(*) AS records FROM records "
+    f"WHERE {c} IS NOT NULL AND {c} NOT IN ({', '.join(repr(v) for v in allowed)}) GROUP BY 2"
+    for c, allowed in CODED_DOMAINS.items()
+)
+
+_DAY_US = "date_diff('day', DATE '1970-01-01', {d}) * 86400000000"
+
+DATE_SANITY_AUDIT_SQL = MODEL_CTES + "\nUNION ALL ".join(
+    f"SELECT '{issue}' AS issue, count(*) FILTER (WHERE {cond}) AS records FROM records"
+    for issue, cond in [
+        ("missing_admission_date", "admission_date IS NULL"),
+        ("missing_discharge_date", "discharge_date IS NULL"),
+        ("discharge_before_admission", "discharge_date < admission_date"),
+        ("same_day_discharge", "discharge_date = admission_date"),
+        ("stay_over_365_days", "date_diff('day', admission_date, discharge_date) > 365"),
+        ("landed_before_admission", "epoch_us(landed_at) < " + _DAY_US.format(d="admission_date")),
+        ("age_out_of_range", "age < 0 OR age > 120"),
+        ("missing_age", "age IS NULL"),
+    ]
+)
+
+REPEAT_DELIVERY_AUDIT_SQL = """WITH per AS (
+  SELECT record_id, count(*) AS deliveries FROM admission_records GROUP BY 1 HAVING count(*) > 1),
+versions AS (
+  SELECT record_id, count(*) AS v FROM (SELECT DISTINCT * FROM admission_records) GROUP BY 1)
+SELECT p.record_id, p.deliveries, v.v = 1 AS identical FROM per p JOIN versions v USING (record_id)"""
+
+_CONTENT = ", ".join(c for c in PROFILE_COLUMNS)
+
+CONTENT_DUPLICATE_RECORDS_SQL = f"""WITH rd AS (SELECT DISTINCT * FROM admission_records)
+SELECT record_id, group_id, group_size FROM (
+  SELECT record_id, min(record_id) OVER (PARTITION BY {_CONTENT}) AS group_id,
+    count(*) OVER (PARTITION BY {_CONTENT}) AS group_size
+  FROM rd)
+WHERE group_size > 1"""
+
+FANOUT_AUDIT_SQL = MODEL_CTES + """, ident AS (
+  SELECT name, age, gender, count(*) AS n FROM records
+  WHERE name IS NOT NULL AND age IS NOT NULL AND gender IS NOT NULL GROUP BY 1, 2, 3)
+SELECT record_id, admissions_created, identity_records FROM (
+  SELECT r.record_id,
+    CASE WHEN r.hospital IS NOT NULL AND r.doctor IS NOT NULL AND r.insurance_provider IS NOT NULL
+      THEN coalesce(i.n, 0) ELSE 0 END AS admissions_created,
+    coalesce(i.n, 0) AS identity_records
+  FROM records r LEFT JOIN ident i ON r.name = i.name AND r.age = i.age AND r.gender = i.gender)
+WHERE admissions_created <> 1"""
+
+QUARANTINE_INVALID_RECORDS_SQL = MODEL_CTES + """SELECT record_id, string_split(reasons, ',') AS reasons FROM (
+  SELECT record_id, concat_ws(',',
+    CASE WHEN name IS NULL THEN 'null_name' END,
+    CASE WHEN age IS NULL THEN 'null_age' END,
+    CASE WHEN gender IS NULL THEN 'null_gender' END,
+    CASE WHEN hospital IS NULL THEN 'null_hospital' END,
+    CASE WHEN doctor IS NULL THEN 'null_doctor' END,
+    CASE WHEN insurance_provider IS NULL THEN 'null_payer' END,
+    CASE WHEN admission_date IS NULL THEN 'bad_date' END,
+    CASE WHEN coalesce(length(name) > 255, false) OR coalesce(length(hospital) > 255, false)
+      OR coalesce(length(doctor) > 255, false) OR coalesce(length(medication) > 255, false) THEN 'too_long' END
+  ) AS reasons FROM records)
+WHERE reasons <> ''"""
+
+LATE_ARRIVAL_REPORT_SQL = MODEL_CTES + """, delays AS (
+  SELECT admission_date,
+    epoch(landed_at) - date_diff('day', DATE '1970-01-01', coalesce(discharge_date, admission_date)) * 86400 AS delay_s
+  FROM records WHERE admission_date IS NOT NULL)
+SELECT CAST(year(admission_date) AS INTEGER) AS year, CAST(month(admission_date) AS INTEGER) AS month,
+  count(*) AS records, count(*) FILTER (WHERE delay_s > 7 * 86400) AS late_records,
+  CAST(max(floor(delay_s / 86400)) AS INTEGER) AS max_delay_days
+FROM delays GROUP BY 1, 2"""
+
+BILLING_OUTLIERS_BY_CONDITION_SQL = MODEL_CTES + """, usable AS (
+  SELECT record_id, medical_condition, billing_amount FROM records
+  WHERE billing_amount IS NOT NULL AND medical_condition IS NOT NULL),
+stats AS (
+  SELECT medical_condition, avg(CAST(billing_amount AS DOUBLE)) AS m, stddev_pop(CAST(billing_amount AS DOUBLE)) AS sd
+  FROM usable GROUP BY 1)
+SELECT record_id, medical_condition, billing_amount, z_score FROM (
+  SELECT u.record_id, u.medical_condition, u.billing_amount, (CAST(u.billing_amount AS DOUBLE) - s.m) / s.sd AS z_score
+  FROM usable u JOIN stats s USING (medical_condition) WHERE s.sd > 0)
+WHERE abs(z_score) > 3"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from carestar import schemas
 from carestar.functions.columns import title_case
+from carestar.operators.normalize import MODEL_CTES, NATURAL_COLUMNS_SQL
 
 
 def clean_patient_names(patient: DataFrame, column: str = "patient_name") -> DataFrame:
@@ -88,3 +89,26 @@ def repair_summary(billed: DataFrame, billing: DataFrame, key: str = "patient_id
         unmatched_ids.cast("bigint").alias("unmatched_import_ids"),
         "total_billed",
     )
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements stating what each cleaning step returns.
+
+CLEAR_BILLING_SQL = MODEL_CTES + "SELECT record_id, CAST(NULL AS DECIMAL(18,5)) AS billing_amount FROM records"
+
+RETYPE_BILLING_SQL = MODEL_CTES + (
+    "SELECT record_id, CAST(round(billing_amount, 2) AS DECIMAL(15,2)) AS billing_amount FROM records"
+)
+
+DEDUPE_BILLING_IMPORT_SQL = "SELECT id, max(new_billing_amount) AS clean_amount FROM billing_reimport GROUP BY id"
+
+BACKFILL_BILLING_SQL = MODEL_CTES + f"SELECT {NATURAL_COLUMNS_SQL}, billing_amount FROM billed"
+
+REPAIR_BILLING_SQL = MODEL_CTES + """SELECT count(*) AS admissions, count(billing_amount) AS billed_admissions,
+  count(*) - count(billing_amount) AS unbilled_admissions,
+  (SELECT count(*) FROM billing_reimport) AS import_rows,
+  (SELECT count(DISTINCT id) FROM billing_reimport) AS import_ids,
+  (SELECT count(*) FROM (SELECT DISTINCT id FROM billing_reimport
+     WHERE id IS NOT NULL AND id NOT IN (SELECT patient_id FROM fact))) AS unmatched_import_ids,
+  CAST(sum(billing_amount) AS DECIMAL(38,5)) AS total_billed
+FROM billed"""

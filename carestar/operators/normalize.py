@@ -174,3 +174,68 @@ def admissions_with_names(
     d = doctors.select(F.col("id").alias("doctor_id"), "doctor_name")
     p = providers.select(F.col("id").alias("insurance_provider_id"), "provider_name")
     return admission.join(h, "hospital_id").join(p, "insurance_provider_id").join(d, "doctor_id")
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements over the landed tables that define the model's rows; the
+# report SQL elsewhere starts from these.
+
+RECORDS_CTE = """records AS (
+  SELECT DISTINCT record_id, landed_at, name, age, gender, blood_type, medical_condition,
+    CAST(strptime(date_of_admission, '%Y-%m-%d') AS DATE) AS admission_date,
+    doctor, hospital, insurance_provider, billing_amount, room_number, admission_type,
+    CAST(strptime(discharge_date, '%Y-%m-%d') AS DATE) AS discharge_date,
+    medication, test_results
+  FROM admission_records)"""
+
+PATIENT_CTE = """patient AS (
+  SELECT record_id AS id, name AS patient_name, age, gender, blood_type, medical_condition
+  FROM records WHERE name IS NOT NULL)"""
+
+FACT_CTE = """fact AS (
+  SELECT DISTINCT p.id AS patient_id, r.hospital AS hospital_name, r.doctor AS doctor_name,
+    r.insurance_provider AS provider_name, r.admission_date, r.admission_type,
+    r.room_number AS room_num, r.discharge_date, r.medication, r.test_results AS test_result
+  FROM records r
+  JOIN patient p ON r.name = p.patient_name AND r.age = p.age AND r.gender = p.gender
+  WHERE r.hospital IS NOT NULL AND r.doctor IS NOT NULL AND r.insurance_provider IS NOT NULL)"""
+
+STAGE_CTE = """stage AS (
+  SELECT id, max(new_billing_amount) AS clean_amount FROM billing_reimport GROUP BY id)"""
+
+BILLED_CTE = """billed AS (
+  SELECT f.*, CAST(round(s.clean_amount, 5) AS DECIMAL(12,5)) AS billing_amount
+  FROM fact f LEFT JOIN stage s ON f.patient_id = s.id)"""
+
+PA_CTE = """pa AS (
+  SELECT b.*, p.patient_name, p.age, p.gender, p.blood_type, p.medical_condition
+  FROM billed b JOIN patient p ON b.patient_id = p.id)"""
+
+DIMS_CTE = """hospital AS (
+  SELECT row_number() OVER (ORDER BY hospital_name) AS id, hospital_name
+  FROM (SELECT DISTINCT hospital AS hospital_name FROM records WHERE hospital IS NOT NULL)),
+doctors AS (
+  SELECT row_number() OVER (ORDER BY doctor_name) AS id, doctor_name
+  FROM (SELECT DISTINCT doctor AS doctor_name FROM records WHERE doctor IS NOT NULL)),
+insurance_provider AS (
+  SELECT row_number() OVER (ORDER BY provider_name) AS id, provider_name
+  FROM (SELECT DISTINCT insurance_provider AS provider_name FROM records WHERE insurance_provider IS NOT NULL))"""
+
+MODEL_CTES = "WITH " + ",\n".join([RECORDS_CTE, PATIENT_CTE, FACT_CTE, STAGE_CTE, BILLED_CTE, PA_CTE, DIMS_CTE]) + "\n"
+
+NATURAL_COLUMNS_SQL = (
+    "patient_id, hospital_name, doctor_name, provider_name, admission_date, admission_type, "
+    "room_num, discharge_date, medication, test_result"
+)
+
+INGEST_ADMISSION_RECORDS_SQL = MODEL_CTES + "SELECT * FROM records"
+
+BUILD_PATIENT_DIM_SQL = MODEL_CTES + "SELECT * FROM patient"
+
+BUILD_ADMISSION_FACT_SQL = MODEL_CTES + "SELECT * FROM fact"
+
+BUILD_STAR_SCHEMA_SQL = MODEL_CTES + (
+    f"SELECT {NATURAL_COLUMNS_SQL}, patient_name, age, gender, blood_type, medical_condition, "
+    "CAST(NULL AS DECIMAL(12,5)) AS billing_amount FROM pa"
+)
+

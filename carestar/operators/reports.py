@@ -30,6 +30,8 @@ from carestar.functions.columns import (
     stay_days,
     weekday_name_padded,
 )
+from carestar.functions.sqltext import exact_int_mean, exact_mean, exact_share, rate, rounded_total
+from carestar.operators.normalize import MODEL_CTES
 
 
 def _desc_then(df: DataFrame, measure: str, *keys: str) -> DataFrame:
@@ -340,3 +342,139 @@ def hospital_scorecard(billed: DataFrame) -> DataFrame:
         decimal_mean(F.when(b > 0, b), 2).alias("avg_positive_bill"),
         F.count_if(b < 0).cast("bigint").alias("negative_bills"),
     )
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements stating what each report returns, over the landed tables.
+
+_EMERGENCY_SQL = "admission_type = 'Emergency'"
+_BAND_SQL = "CASE WHEN age <= 17 THEN 'Pediatric' WHEN age BETWEEN 18 AND 64 THEN 'Adult' ELSE 'Older Adult' END"
+_STAY_SQL = "date_diff('day', admission_date, discharge_date)"
+_BILL_MEAN = exact_mean("billing_amount", 5, 2)
+_POSITIVE_MEAN = exact_mean("CASE WHEN billing_amount > 0 THEN billing_amount END", 5, 2)
+
+AGE_DISTRIBUTION_SQL = MODEL_CTES + f"SELECT {_BAND_SQL} AS age_group, count(*) AS admissions FROM pa GROUP BY 1"
+
+GENDER_DISTRIBUTION_SQL = MODEL_CTES + "SELECT gender, count(*) AS patients FROM patient GROUP BY 1"
+
+BLOOD_TYPE_DISTRIBUTION_SQL = MODEL_CTES + f"""SELECT blood_type, count(*) AS blood_type_count,
+  {exact_share('count(*)', '(SELECT count(*) FROM patient)', 2)} AS blood_type_percentage
+FROM patient GROUP BY 1"""
+
+CONDITION_PREVALENCE_SQL = MODEL_CTES + "SELECT medical_condition, count(*) AS patients FROM patient GROUP BY 1"
+
+EMERGENCY_RATE_SQL = MODEL_CTES + f"SELECT {rate(_EMERGENCY_SQL)} AS emergency_admission_rate FROM fact"
+
+EMERGENCY_RATE_BY_GENDER_SQL = MODEL_CTES + f"SELECT gender, {rate(_EMERGENCY_SQL)} AS emergency_rate FROM pa GROUP BY 1"
+
+EMERGENCY_RATE_BY_AGE_SQL = MODEL_CTES + f"SELECT {_BAND_SQL} AS age_group, {rate(_EMERGENCY_SQL)} AS emergency_rate FROM pa GROUP BY 1"
+
+EMERGENCY_VOLUME_BY_AGE_SQL = MODEL_CTES + (
+    f"SELECT {_BAND_SQL} AS age_group, count(*) AS emergency_admissions FROM pa WHERE {_EMERGENCY_SQL} GROUP BY 1"
+)
+
+EMERGENCY_RATE_BY_CONDITION_SQL = MODEL_CTES + (
+    f"SELECT medical_condition, {rate(_EMERGENCY_SQL)} AS emergency_rate FROM pa GROUP BY 1"
+)
+
+LENGTH_OF_STAY_BY_TYPE_SQL = MODEL_CTES + (
+    f"SELECT admission_type, {exact_int_mean(_STAY_SQL)} AS avg_stay_days FROM fact GROUP BY 1"
+)
+
+OVERALL_LENGTH_OF_STAY_SQL = MODEL_CTES + f"SELECT {exact_int_mean(_STAY_SQL)} AS avg_stay_days FROM fact"
+
+REVENUE_BY_ADMISSION_TYPE_SQL = MODEL_CTES + f"""SELECT admission_type, {_BILL_MEAN} AS average_bill_amount,
+  {rounded_total('billing_amount')} AS total_revenue
+FROM billed GROUP BY 1"""
+
+EMERGENCY_BY_MONTH_SQL = MODEL_CTES + (
+    "SELECT CAST(month(admission_date) AS INTEGER) AS admission_month, count(*) AS emergency_admission_volume "
+    f"FROM fact WHERE {_EMERGENCY_SQL} GROUP BY 1"
+)
+
+EMERGENCY_BY_WEEKDAY_SQL = MODEL_CTES + (
+    "SELECT rpad(lower(strftime(admission_date, '%A')), 9, ' ') AS day_of_the_week, count(*) AS emergency_admissions "
+    f"FROM fact WHERE {_EMERGENCY_SQL} GROUP BY 1"
+)
+
+EMERGENCY_BY_PROVIDER_SQL = MODEL_CTES + (
+    f"SELECT provider_name, count(*) AS emergency_admissions FROM fact WHERE {_EMERGENCY_SQL} GROUP BY 1"
+)
+
+AVG_BILLING_BY_HOSPITAL_SQL = MODEL_CTES + (
+    f"SELECT hospital_name, {_BILL_MEAN} AS avg_billing FROM billed WHERE billing_amount > 0 GROUP BY 1"
+)
+
+NEGATIVE_BILLING_COUNT_SQL = MODEL_CTES + "SELECT count(*) FILTER (WHERE billing_amount < 0) AS neg_billing_count FROM billed"
+
+NEGATIVE_BILLING_BY_PROVIDER_SQL = MODEL_CTES + (
+    "SELECT provider_name, count(*) AS neg_billing_count FROM billed WHERE billing_amount < 0 GROUP BY 1"
+)
+
+DOCTOR_CASELOAD_SQL = MODEL_CTES + """SELECT d.id, f.doctor_name, count(*) AS treated_cases
+FROM fact f JOIN doctors d ON f.doctor_name = d.doctor_name GROUP BY 1, 2"""
+
+TOP_DOCTORS_SQL = MODEL_CTES + f"""SELECT * FROM (
+  SELECT d.id, b.doctor_name, count(*) AS treated_cases,
+    {rounded_total('billing_amount')} AS doctor_total_revenue,
+    {_BILL_MEAN} AS average_revenue_per_case,
+    rank() OVER (ORDER BY count(*) DESC) AS doctor_rank
+  FROM billed b JOIN doctors d ON b.doctor_name = d.doctor_name GROUP BY 1, 2)
+WHERE doctor_rank <= 10"""
+
+BOTTOM_DOCTORS_SQL = MODEL_CTES + f"""SELECT d.id, b.doctor_name, count(*) AS treated_cases,
+  {rounded_total('billing_amount')} AS doctor_total_revenue, {_BILL_MEAN} AS average_revenue_per_case
+FROM billed b JOIN doctors d ON b.doctor_name = d.doctor_name WHERE billing_amount > 0 GROUP BY 1, 2"""
+
+PROVIDER_BILLING_DISTRIBUTION_SQL = MODEL_CTES + f"""SELECT i.id, b.provider_name, count(*) AS admissions,
+  {rounded_total('billing_amount')} AS total_billed, {_BILL_MEAN} AS average_bill
+FROM billed b JOIN insurance_provider i ON b.provider_name = i.provider_name WHERE billing_amount > 0 GROUP BY 1, 2"""
+
+CONDITION_GENDER_CROSSTAB_SQL = MODEL_CTES + f"""SELECT gender, medical_condition, volume,
+  {exact_share('volume', 'sum(volume) OVER (PARTITION BY medical_condition)', 1)} AS gender_percentage
+FROM (SELECT gender, medical_condition, count(*) AS volume FROM pa GROUP BY 1, 2)"""
+
+CONDITION_BILLING_SQL = MODEL_CTES + f"""SELECT count(*) AS cancer_patient_volume, {_BILL_MEAN} AS average_bills
+FROM pa WHERE medical_condition = 'Cancer' AND billing_amount > 0"""
+
+BILLING_ANOMALY_SUMMARY_SQL = MODEL_CTES + """SELECT count(*) FILTER (WHERE billing_amount < 0) AS negative_bills,
+  min(billing_amount) AS lowest_bill, count(*) FILTER (WHERE billing_amount > 0 AND billing_amount < 100) AS low_bills
+FROM billed"""
+
+CLEAN_BILLING_AVERAGE_SQL = MODEL_CTES + f"SELECT {_BILL_MEAN} AS avg_all_bills, {_POSITIVE_MEAN} AS avg_positive_bills FROM billed"
+
+PAYER_MIX_SQL = MODEL_CTES + f"""SELECT provider_name, count(*) AS admissions,
+  {exact_share('count(*)', '(SELECT count(*) FROM fact)', 2)} AS admission_percentage
+FROM fact GROUP BY 1"""
+
+EMERGENCY_TREND_BY_YEAR_MONTH_SQL = MODEL_CTES + f"""SELECT CAST(year(admission_date) AS INTEGER) AS year,
+  CAST(month(admission_date) AS INTEGER) AS month, count(*) AS admissions,
+  count(*) FILTER (WHERE {_EMERGENCY_SQL}) AS emergencies, {rate(_EMERGENCY_SQL)} AS emergency_rate
+FROM fact WHERE admission_date IS NOT NULL GROUP BY 1, 2"""
+
+HOSPITAL_SCORECARD_SQL = MODEL_CTES + f"""SELECT hospital_name, count(*) AS admissions,
+  {rate(_EMERGENCY_SQL)} AS emergency_rate, {exact_int_mean(_STAY_SQL)} AS avg_stay_days,
+  count(DISTINCT doctor_name) AS distinct_doctors, {rounded_total('billing_amount')} AS total_billed,
+  {_POSITIVE_MEAN} AS avg_positive_bill, count(*) FILTER (WHERE billing_amount < 0) AS negative_bills
+FROM billed GROUP BY 1"""
+
+PAYER_SCORECARD_SQL = MODEL_CTES + f"""SELECT provider_name, admission_type, count(*) AS admissions,
+  {exact_int_mean(_STAY_SQL)} AS avg_stay_days, {rounded_total('billing_amount')} AS total_billed,
+  {_POSITIVE_MEAN} AS avg_positive_bill
+FROM billed GROUP BY 1, 2"""
+
+TOP_DOCTORS_PER_HOSPITAL_SQL = MODEL_CTES + """SELECT * FROM (
+  SELECT hospital_name, doctor_name, count(*) AS treated_cases,
+    rank() OVER (PARTITION BY hospital_name ORDER BY count(*) DESC) AS doctor_rank
+  FROM fact GROUP BY 1, 2)
+WHERE doctor_rank <= 3"""
+
+CONDITION_TEST_RESULT_CROSSTAB_SQL = MODEL_CTES + f"""SELECT medical_condition, test_result, admissions,
+  {exact_share('admissions', 'sum(admissions) OVER (PARTITION BY medical_condition)', 2)} AS share
+FROM (SELECT medical_condition, test_result, count(*) AS admissions FROM pa GROUP BY 1, 2)"""
+
+DAILY_CENSUS_SQL = MODEL_CTES + """SELECT hospital_name, CAST(day AS DATE) AS day, count(*) AS in_house
+FROM (SELECT hospital_name, unnest(generate_series(admission_date,
+        greatest(discharge_date - INTERVAL 1 DAY, admission_date), INTERVAL 1 DAY)) AS day
+      FROM fact WHERE admission_date IS NOT NULL AND discharge_date IS NOT NULL AND discharge_date >= admission_date)
+GROUP BY 1, 2"""

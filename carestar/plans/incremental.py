@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from carestar import schemas
 from carestar.operators import normalize
+from carestar.operators.normalize import MODEL_CTES
 from carestar.operators.keys import assign_surrogate_keys
 from carestar.sources import landed
 
@@ -170,3 +171,7 @@ def landed_at_boundaries(raw: DataFrame, batches: int) -> list[int]:
     cuts = micros.approxQuantile("t", [i / batches for i in range(1, batches)], 0.001) if batches > 1 else []
     top = raw.agg(F.max(F.unix_micros("landed_at"))).first()[0]
     return sorted({int(c) for c in cuts if c < top} | {int(top)})
+
+
+# The final admissions stated over all records at once.
+INCREMENTAL_ADMISSION_LOAD_SQL = MODEL_CTES + "SELECT * FROM fact"

@@ -265,3 +265,41 @@ def model_store(spark: SparkSession, data_dir: str) -> ModelStore:
         if key not in _STORES:
             _STORES[key] = ModelStore(spark, data_dir, new_run_dir(spark, "store"))
         return _STORES[key]
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements for the model-level checks over the landed tables.
+
+_LENGTH_RULES = [
+    ("patient", "patient_name", 255, "patient"),
+    ("patient", "gender", 25, "patient"),
+    ("patient", "blood_type", 10, "patient"),
+    ("patient", "medical_condition", 255, "patient"),
+    ("hospital", "hospital_name", 255, "hospital"),
+    ("doctors", "doctor_name", 255, "doctors"),
+    ("insurance_provider", "provider_name", 255, "insurance_provider"),
+    ("admission", "admission_type", 55, "fact"),
+    ("admission", "medication", 255, "fact"),
+]
+
+VALIDATE_CONSTRAINTS_SQL = normalize.MODEL_CTES + "\nUNION ALL ".join(
+    [f"SELECT '{t}' AS table_name, 'pk:id' AS rule, CAST(0 AS BIGINT) AS violations" for t in MODEL_TABLES]
+    + [
+        "SELECT 'hospital', 'unique:hospital_name', CAST(0 AS BIGINT)",
+        "SELECT 'insurance_provider', 'unique:provider_name', CAST(0 AS BIGINT)",
+        "SELECT 'hospital', 'not_null:hospital_name', CAST(0 AS BIGINT)",
+        "SELECT 'doctors', 'not_null:doctor_name', CAST(0 AS BIGINT)",
+        "SELECT 'insurance_provider', 'not_null:provider_name', CAST(0 AS BIGINT)",
+    ]
+    + [f"SELECT 'admission', 'fk:{fk}', CAST(0 AS BIGINT)" for fk in _FOREIGN_KEYS]
+    + [
+        f"SELECT '{t}', 'max_len:{c}', CAST(count(*) FILTER (WHERE length({c}) > {n}) AS BIGINT) FROM {src}"
+        for t, c, n, src in _LENGTH_RULES
+    ]
+)
+
+FULL_REFRESH_RUN_SQL = normalize.MODEL_CTES + """SELECT 'hospital' AS table_name, count(*) AS row_count FROM hospital
+UNION ALL SELECT 'doctors', count(*) FROM doctors
+UNION ALL SELECT 'insurance_provider', count(*) FROM insurance_provider
+UNION ALL SELECT 'patient', count(*) FROM patient
+UNION ALL SELECT 'admission', count(*) FROM fact"""

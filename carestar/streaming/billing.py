@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from carestar import schemas
 from carestar.operators.cleaning import fact_bill
+from carestar.operators.normalize import MODEL_CTES
 
 
 def read_billing_stream(
@@ -64,3 +65,11 @@ def bills_per_patient(billed: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("admissions"),
         F.max("billing_amount").cast(schemas.FACT_BILL_TYPE).alias("billing_amount"),
     )
+
+
+# ------------------------------------------------------------ reference SQL
+# The merged result stated over the whole re-import at once.
+
+BILLING_REIMPORT_MERGE_SQL = MODEL_CTES + (
+    "SELECT patient_id, count(*) AS admissions, max(billing_amount) AS billing_amount FROM billed GROUP BY 1"
+)

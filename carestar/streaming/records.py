@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from carestar import schemas
 from carestar.functions.columns import epoch_day_start_seconds, is_emergency
+from carestar.operators.normalize import MODEL_CTES
 from carestar.sources.landed import type_records
 
 SECONDS_PER_DAY = 86400
@@ -97,3 +98,14 @@ def latest_per_key(log: DataFrame, keys: list[str], order: str = "batch_id") ->
     values = [c for c in log.columns if c not in (*keys, order)]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(order)).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
+# ------------------------------------------------------------ reference SQL
+# The final tables these streams maintain, stated over the whole landed table.
+
+ADMISSION_STREAM_INGEST_SQL = MODEL_CTES + "SELECT * FROM records"
+
+EMERGENCY_ARRIVALS_BY_DAY_STREAM_SQL = MODEL_CTES + """SELECT admission_date,
+  count(*) FILTER (WHERE epoch_us(landed_at) <= (date_diff('day', DATE '1970-01-01', admission_date) + 30) * 86400000000) AS on_time,
+  count(*) FILTER (WHERE epoch_us(landed_at) > (date_diff('day', DATE '1970-01-01', admission_date) + 30) * 86400000000) AS late
+FROM records WHERE admission_type = 'Emergency' AND admission_date IS NOT NULL GROUP BY 1"""
