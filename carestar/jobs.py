@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestar import schemas
-from carestar.operators import analytics, audits, cleaning, learning, normalize, reports, sketches
+from carestar.operators import analytics, audits, cleaning, keys, learning, normalize, reports, sketches
 from carestar.plans import model as model_plan
 from carestar.plans import refresh
 from carestar.session import materialize
@@ -79,7 +79,7 @@ def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense ids 1..n for the distinct hospital names."""
     store = _store(spark, data_dir)
     names = normalize.distinct_names(store.records, "hospital", "hospital_name")
-    return normalize.assign_surrogate_keys(names, ["hospital_name"]).select("hospital_name", "id")
+    return keys.assign_surrogate_keys(names, ["hospital_name"]).select("hospital_name", "id")
 
 
 def build_hospital_dim(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,9 +151,9 @@ def preview_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_patient_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = _store(spark, data_dir)
-    store.model  # the fact is built from names as delivered before any cleaning
-    return cleaning.clean_patient_names(store.model.patient).select("id", "patient_name")
+    """Title-cased patient names; the model (and so the fact) is built from the names as delivered first."""
+    built = _store(spark, data_dir).model
+    return cleaning.clean_patient_names(built.patient).select("id", "patient_name")
 
 
 def clear_billing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,8 +170,15 @@ def dedupe_billing_import(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_billing(spark: SparkSession, data_dir: str) -> DataFrame:
     store = _store(spark, data_dir)
-    written = materialize(store.billed.select(*schemas.ADMISSION_NATURAL_KEY, "billing_amount"), _out(store, "admission_backfilled"))
-    return written
+    """Admissions with bills from the de-duplicated re-import, written as a new snapshot."""
+    billed = store.billed.select(*schemas.ADMISSION_NATURAL_KEY, "billing_amount")
+    return materialize(billed, _out(store, "admission_backfilled"))
+
+
+def bill_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed against re-imported bill per patient record, with the change."""
+    store = _store(spark, data_dir)
+    return cleaning.bill_change_audit(store.records, store.billing)
 
 
 # ----------------------------------------------------------------- reports

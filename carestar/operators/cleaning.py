@@ -91,6 +91,28 @@ def repair_summary(billed: DataFrame, billing: DataFrame, key: str = "patient_id
     )
 
 
+def bill_change_audit(records: DataFrame, billing: DataFrame) -> DataFrame:
+    """Per re-imported patient record: the landed bill, the re-imported bill and the change.
+
+    The re-import is reduced to its largest amount per id first, then joined
+    to the records on record_id; ids without a record are left out.
+    direction is 'raised', 'lowered', 'unchanged', or 'missing' when either
+    bill is null.
+    """
+    staged = dedupe_billing_import(billing).where(F.col("id").isNotNull())
+    joined = records.select("record_id", F.col("billing_amount").alias("old_bill")).join(
+        staged.select(F.col("id").alias("record_id"), fact_bill(F.col("clean_amount")).alias("new_bill")), "record_id"
+    )
+    change = (F.col("new_bill") - F.col("old_bill")).cast("decimal(19,5)")
+    direction = (
+        F.when(F.col("old_bill").isNull() | F.col("new_bill").isNull(), "missing")
+        .when(change > 0, "raised")
+        .when(change < 0, "lowered")
+        .otherwise("unchanged")
+    )
+    return joined.select("record_id", "old_bill", "new_bill", change.alias("change"), direction.alias("direction"))
+
+
 # ------------------------------------------------------------ reference SQL
 # DuckDB statements stating what each cleaning step returns.
 
@@ -112,3 +134,11 @@ REPAIR_BILLING_SQL = MODEL_CTES + """SELECT count(*) AS admissions, count(billin
      WHERE id IS NOT NULL AND id NOT IN (SELECT patient_id FROM fact))) AS unmatched_import_ids,
   CAST(sum(billing_amount) AS DECIMAL(38,5)) AS total_billed
 FROM billed"""
+
+BILL_CHANGE_AUDIT_SQL = MODEL_CTES + """SELECT record_id, old_bill, new_bill, change,
+  CASE WHEN old_bill IS NULL OR new_bill IS NULL THEN 'missing' WHEN change > 0 THEN 'raised'
+       WHEN change < 0 THEN 'lowered' ELSE 'unchanged' END AS direction
+FROM (
+  SELECT r.record_id, r.billing_amount AS old_bill, CAST(round(s.clean_amount, 5) AS DECIMAL(12,5)) AS new_bill,
+    CAST(CAST(round(s.clean_amount, 5) AS DECIMAL(12,5)) - r.billing_amount AS DECIMAL(19,5)) AS change
+  FROM records r JOIN stage s ON r.record_id = s.id)"""
