@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import json
 import os
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +26,7 @@ from carestar import schemas
 from carestar.operators import normalize
 from carestar.operators.normalize import MODEL_CTES
 from carestar.operators.keys import assign_surrogate_keys
+from carestar.session import list_names, path_exists, read_text, write_text_atomically
 from carestar.sources import landed
 
 TABLES = {
@@ -56,23 +56,19 @@ class IncrementalAdmissionLoader:
         self.spark = spark
         self.root = root
         self.commits = os.path.join(root, "_commits")
-        os.makedirs(self.commits, exist_ok=True)
 
     # ------------------------------------------------------------ state
 
     def last_commit(self) -> Commit:
-        done = sorted(f for f in os.listdir(self.commits) if f.endswith(".json"))
+        done = sorted(f for f in list_names(self.spark, self.commits) if f.endswith(".json") and not f.startswith("."))
         if not done:
             return Commit(-1, None)
-        with open(os.path.join(self.commits, done[-1])) as fh:
-            data = json.load(fh)
+        data = json.loads(read_text(self.spark, os.path.join(self.commits, done[-1])))
         return Commit(int(data["batch"]), data["high_water"])
 
     def _commit(self, commit: Commit) -> None:
-        tmp = os.path.join(self.commits, f".{uuid.uuid4().hex}.tmp")
-        with open(tmp, "w") as fh:
-            json.dump({"batch": commit.batch, "high_water": commit.high_water}, fh)
-        os.replace(tmp, os.path.join(self.commits, f"{commit.batch:010d}.json"))
+        text = json.dumps({"batch": commit.batch, "high_water": commit.high_water})
+        write_text_atomically(self.spark, os.path.join(self.commits, f"{commit.batch:010d}.json"), text)
 
     def _path(self, name: str, batch: int | None = None) -> str:
         base = os.path.join(self.root, "tables", name)
@@ -86,7 +82,7 @@ class IncrementalAdmissionLoader:
         else:
             full = T.StructType([*schema.fields, T.StructField("batch", T.IntegerType())])
         path = self._path(name)
-        if last < 0 or not os.path.exists(path):
+        if last < 0 or not path_exists(self.spark, path):
             return self.spark.createDataFrame([], full).drop("batch")
         df = self.spark.read.schema(full).parquet(path)
         return df.where(F.col("batch") <= last).drop("batch")

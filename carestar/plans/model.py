@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import os
 import threading
-import uuid
+import time
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from carestar import schemas
 from carestar.operators import cleaning, normalize
-from carestar.session import materialize, new_run_dir
+from carestar.session import list_names, materialize, new_run_dir, read_text, write_text_atomically
 from carestar.sources import landed
 
 MODEL_TABLES = ["hospital", "doctors", "insurance_provider", "patient", "admission"]
@@ -172,21 +172,21 @@ def admissions_joined(model: StarModel) -> DataFrame:
     return named.join(p, "patient_id")
 
 
-def publish(root: str, run_dir: str) -> None:
-    """Point ``root/_CURRENT`` at a finished run folder (write-then-rename)."""
-    os.makedirs(root, exist_ok=True)
-    tmp = os.path.join(root, f"._CURRENT.{uuid.uuid4().hex}")
-    with open(tmp, "w") as fh:
-        json.dump({"run": os.path.basename(run_dir)}, fh)
-    os.replace(tmp, os.path.join(root, "_CURRENT"))
+def publish(spark: SparkSession, root: str, run_dir: str) -> None:
+    """Make a finished run folder the current one by adding a new marker under ``root/_published``."""
+    marker = f"{time.time_ns():020d}-{os.path.basename(run_dir)}.json"
+    write_text_atomically(
+        spark, os.path.join(root, "_published", marker), json.dumps({"run": os.path.basename(run_dir)})
+    )
 
 
-def current_run(root: str) -> str | None:
-    marker = os.path.join(root, "_CURRENT")
-    if not os.path.exists(marker):
+def current_run(spark: SparkSession, root: str) -> str | None:
+    """The run folder readers should use (the latest marker), or None before the first run."""
+    markers = sorted(m for m in list_names(spark, os.path.join(root, "_published")) if m.endswith(".json"))
+    if not markers:
         return None
-    with open(marker) as fh:
-        return os.path.join(root, json.load(fh)["run"])
+    text = read_text(spark, os.path.join(root, "_published", markers[-1]))
+    return os.path.join(root, json.loads(text)["run"])
 
 
 # --------------------------------------------------------- per-input reuse

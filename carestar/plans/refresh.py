@@ -51,9 +51,9 @@ REFRESH_REPORTS = {
 def full_refresh(raw: DataFrame, billing: DataFrame, root: str) -> DataFrame:
     """Load, normalize, validate, clean names, backfill bills, write tables and reports, publish.
 
-    Everything goes to a new run folder; ``root/_CURRENT`` is switched to it
-    only after every table and report is written, so readers never see two
-    runs mixed. A key violation fails the run before anything is published.
+    Everything goes to a new run folder, which is published (see
+    :func:`carestar.plans.model.current_run`) only after every table and
+    report is written, so readers never see two runs mixed. A key violation fails the run before anything is published.
     Returns the row count of each model table as written.
     """
     run_dir = os.path.join(root, f"run-{uuid.uuid4().hex[:12]}")
@@ -79,7 +79,7 @@ def full_refresh(raw: DataFrame, billing: DataFrame, root: str) -> DataFrame:
     for name, (fn, source) in REFRESH_REPORTS.items():
         fn(inputs[source]).write.mode("overwrite").parquet(os.path.join(run_dir, "reports", name))
 
-    model_plan.publish(root, run_dir)
+    model_plan.publish(raw.sparkSession, root, run_dir)
     counts = [
         df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count"

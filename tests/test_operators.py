@@ -1,4 +1,7 @@
-"""Operator tests on small rows built here, including odd values, checked by laws or brute force."""
+"""Operator tests on small rows built here, including odd values, checked by laws or brute force.
+
+All names, dates and amounts below are made up for the tests.
+"""
 
 import datetime as dt
 from decimal import Decimal
