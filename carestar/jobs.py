@@ -356,6 +356,10 @@ def billing_outliers_by_condition(spark: SparkSession, data_dir: str) -> DataFra
     return audits.billing_outliers_by_condition(_store(spark, data_dir).records)
 
 
+def length_of_stay_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.length_of_stay_outliers(_store(spark, data_dir).records)
+
+
 def quarantine_invalid_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write loadable records and the quarantine as two tables; return the quarantine."""
     store = _store(spark, data_dir)

@@ -307,6 +307,33 @@ def billing_outliers_by_condition(records: DataFrame, threshold: float = 3.0) ->
 
 
 
+def length_of_stay_outliers(records: DataFrame, threshold: float = 3.0) -> DataFrame:
+    """Stays more than ``threshold`` population standard deviations from their (condition, type) mean.
+
+    Only records with both dates, a condition and a type count; groups whose
+    stays are all equal flag nothing. Group statistics are one partial and
+    final aggregate, joined back to the records.
+    """
+    keys = ["medical_condition", "admission_type"]
+    usable = records.where(
+        F.col("admission_date").isNotNull()
+        & F.col("discharge_date").isNotNull()
+        & F.col("medical_condition").isNotNull()
+        & F.col("admission_type").isNotNull()
+    ).withColumn("stay_days", stay_days())
+    stats = usable.groupBy(*keys).agg(
+        F.avg(F.col("stay_days").cast("double")).alias("_mean"),
+        F.stddev_pop(F.col("stay_days").cast("double")).alias("_sd"),
+    )
+    z = (F.col("stay_days").cast("double") - F.col("_mean")) / F.col("_sd")
+    return (
+        usable.join(stats, keys)
+        .where(F.col("_sd") > 0)
+        .select("record_id", *keys, F.col("stay_days").cast("int").alias("stay_days"), z.alias("z_score"))
+        .where(F.abs("z_score") > threshold)
+    )
+
+
 # ------------------------------------------------------------ reference SQL
 # DuckDB statements stating what each audit returns, over the landed tables.
 
@@ -429,3 +456,18 @@ SELECT record_id, medical_condition, billing_amount, z_score FROM (
   SELECT u.record_id, u.medical_condition, u.billing_amount, (CAST(u.billing_amount AS DOUBLE) - s.m) / s.sd AS z_score
   FROM usable u JOIN stats s USING (medical_condition) WHERE s.sd > 0)
 WHERE abs(z_score) > 3"""
+
+LENGTH_OF_STAY_OUTLIERS_SQL = MODEL_CTES + """, usable AS (
+  SELECT record_id, medical_condition, admission_type,
+    CAST(date_diff('day', admission_date, discharge_date) AS INTEGER) AS stay_days
+  FROM records WHERE admission_date IS NOT NULL AND discharge_date IS NOT NULL
+    AND medical_condition IS NOT NULL AND admission_type IS NOT NULL),
+stats AS (
+  SELECT medical_condition, admission_type, avg(CAST(stay_days AS DOUBLE)) AS m,
+    stddev_pop(CAST(stay_days AS DOUBLE)) AS sd
+  FROM usable GROUP BY 1, 2)
+SELECT record_id, medical_condition, admission_type, stay_days, z_score FROM (
+  SELECT u.record_id, u.medical_condition, u.admission_type, u.stay_days,
+    (CAST(u.stay_days AS DOUBLE) - s.m) / s.sd AS z_score
+  FROM usable u JOIN stats s USING (medical_condition, admission_type) WHERE s.sd > 0)
+WHERE abs(z_score) > 3"""
