@@ -33,19 +33,21 @@ def run_hashes(h: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int) -
 
 
 def fragments(h: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(anchor, first window, one past the last window) of the runs of windows that share an anchor.
+    """(anchor, first window, one past the last window) of the runs of windows with their anchor at one place.
 
     A window's anchor is the least hash among its runs of 8 words (all of it,
-    if it is shorter), so equal windows have equal anchors in any text.
+    if it is shorter), so equal windows have equal anchors in any text. No two
+    windows of a run are equal, as each has the anchor at another distance.
     """
     gram = min(8, window)
     n = len(h) - gram + 1
     grams = run_hashes(h, np.arange(n), np.arange(n) + gram, _BASES[0])
     grams ^= grams >> np.uint64(29)
     grams *= np.uint64(_BASES[1])
-    least = np.lib.stride_tricks.sliding_window_view(grams, window - gram + 1).min(axis=1)
-    starts = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
-    return least[starts], starts, np.append(starts[1:], len(least))
+    least = np.lib.stride_tricks.sliding_window_view(grams, window - gram + 1).argmin(axis=1)
+    least += np.arange(len(least))
+    starts = np.flatnonzero(np.diff(least, prepend=-1))
+    return grams[least[starts]], starts, np.append(starts[1:], len(least))
 
 
 def _repeated_windows(docs: DataFrame, window: int, run: str) -> DataFrame:
