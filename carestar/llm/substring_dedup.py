@@ -60,9 +60,12 @@ def _repeated_windows(docs: DataFrame, window: int, run: str) -> DataFrame:
                 h = _word_hashes(words)
                 anchors, starts, stops = fragments(h, window)
                 whole = run_hashes(h, starts, stops + window - 1, _BASES[1])
-                yield from zip(
-                    anchors.view(np.int64).tolist(), whole.view(np.int64).tolist(), [doc] * len(starts), starts.tolist(), stops.tolist()
-                )
+                again = np.ones(len(starts), bool)
+                again[np.unique(whole, return_index=True)[1]] = False
+                # Repeats within a text are settled here; any key does for them, so they don't crowd one anchor.
+                anchors = np.where(again, anchors + whole * (starts + 1).astype(np.uint64), anchors)
+                columns = (anchors.view(np.int64), whole.view(np.int64), starts, stops, again)
+                yield from zip([doc] * len(starts), *(c.tolist() for c in columns))
 
     def expand(ids: list, texts: list, spans: list) -> Iterator[tuple]:
         for doc, text, held in zip(ids, texts, spans):
@@ -71,12 +74,12 @@ def _repeated_windows(docs: DataFrame, window: int, run: str) -> DataFrame:
             keys = [run_hashes(h, at, at + window, b).view(np.int64).tolist() for b in _BASES]
             yield from zip(*keys, [doc] * len(at), at.tolist())
 
-    cuts = map_rows(docs, cut, "anchor bigint, whole bigint, doc bigint, start int, stop int")
+    cuts = map_rows(docs, cut, "doc bigint, anchor bigint, whole bigint, start int, stop int, again boolean")
     anchor = Window.partitionBy("anchor")
     marked = (
         cuts.withColumn("before", F.lag("whole").over(anchor.orderBy("whole", "doc", "start")))
         .withColumn("open", F.min("whole").over(anchor) != F.max("whole").over(anchor))
-        .withColumn("again", F.coalesce(F.col("before") == F.col("whole"), F.lit(False)))
+        .withColumn("again", F.col("again") | F.coalesce(F.col("before") == F.col("whole"), F.lit(False)))
         .where("again or open")
         .select("doc", "start", "stop", "again")
     )
