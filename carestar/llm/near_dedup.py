@@ -17,6 +17,8 @@ from carestar.session import materialize, new_run_dir
 COORDINATES = 128
 MAX_MISS = 1e-6
 LEADERS, LATER_LEADERS = 8, 256
+PARITY_BITS = 1024
+_MEMBER = ("band", "doc", "n_shingles", "n_common", "bands", "parity")
 _GOLDEN = 0x9E3779B97F4A7C15
 _BITS = (1 << 64) - 1
 
@@ -120,12 +122,14 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int, size: int) -> D
 
 
 def _rare_shingles(texts: DataFrame, percent: int, size: int) -> DataFrame:
-    """(band, doc, n_shingles, n_common, bands): so many of each text's rarest shingles that similar texts share one.
+    """(band, doc, n_shingles, n_common, bands, parity): so many of each text's rarest shingles that similar texts share one.
 
     Of n shingles, similar texts share at least n * percent / 100; so they
     meet among the others plus one, in any order that is the same for all.
     With the rarest first, large groups meet in few of them. Shingles of a
     single text can't link it and are left out; ``n_common`` counts the others. ``bands`` holds all of a text's bands.
+    ``parity`` has a bit per bucket of shingles, set if their number is odd:
+    two sets differ in at least as many shingles as their parities do in bits.
     """
 
     def explode(docs: list, held: list) -> Iterator[tuple]:
@@ -134,6 +138,12 @@ def _rare_shingles(texts: DataFrame, percent: int, size: int) -> DataFrame:
             for h in hashes:
                 yield h, doc, len(hashes)
 
+    def parities(docs: list, held: list) -> Iterator[tuple]:
+        for doc, text in zip(docs, held):
+            buckets = shingle_hashes(text.lower().split(), size) >> np.uint64(64 - PARITY_BITS.bit_length() + 1)
+            odd = np.bincount(buckets.astype(np.int64), minlength=PARITY_BITS).astype(np.uint8) & 1
+            yield doc, np.packbits(odd).view(np.int64).tolist()
+
     rows = map_rows(texts, explode, "band bigint, doc bigint, n_shingles bigint").distinct()
     known = rows.groupBy("band").agg(F.count(F.lit(1)).alias("holders"))
     text = Window.partitionBy("doc")
@@ -148,14 +158,15 @@ def _rare_shingles(texts: DataFrame, percent: int, size: int) -> DataFrame:
         rare.join(shortest, "band")
         .where(f"n_common * {100 + percent} >= {percent} * (n_shingles + least)")
         .withColumn("bands", F.collect_list("band").over(text))
-        .select("band", "doc", "n_shingles", "n_common", "bands")
+        .join(map_rows(texts, parities, "doc bigint, parity array<bigint>").dropDuplicates(["doc"]), "doc")
+        .select(*_MEMBER)
     )
 
 
 def _open_rows(rows: DataFrame, groups: DataFrame) -> DataFrame:
     """Rows of bands in which more than one component meets, with the band's size and its largest component."""
     now = rows.join(groups.withColumnRenamed("node", "doc"), "doc", "left").select(
-        "band", "doc", "n_shingles", "n_common", "bands", F.coalesce("component", "doc").alias("component")
+        *_MEMBER, F.coalesce("component", "doc").alias("component")
     )
     met = (
         now.groupBy("band", "component")
@@ -202,7 +213,7 @@ def near_duplicates(
     )
     banded = originals.select("o.doc", "o.n_shingles", F.explode("o.bands").alias("band"))
     met = banded.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
-    every = {"n_common": F.col("n_shingles"), "bands": F.array("band")}
+    every = {"n_common": F.col("n_shingles"), "bands": F.array("band"), "parity": F.array().cast("array<bigint>")}
     rows = materialize(banded.join(met, "band").withColumns(every), f"{run}/met")
     texts = materialize(source.join(rows.select("doc").distinct(), "doc", "left_semi"), f"{run}/texts")
 
@@ -228,17 +239,19 @@ def near_duplicates(
             .join(ties, "doc")
             .withColumn("place", F.row_number().over(Window.partitionBy("band").orderBy(*best)))
             .where(F.col("place") <= most)
-            .select("band", F.struct("doc", "n_shingles", "n_common", "bands", "component").alias("leader"))
+            .select("band", F.struct(*_MEMBER[1:], "component").alias("leader"))
         )
         first_met = F.array_min(F.array_intersect("bands", "leader.bands")) == F.col("band")
+        differing = F.aggregate(
+            F.zip_with("parity", "leader.parity", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x
+        )
+        total = F.col("n_shingles") + F.col("leader.n_shingles")
         near = (
             live.join(leaders, "band")
             .where("doc != leader.doc and component != leader.component")
             .where(first_met if step > 1 else F.lit(True))
-            .where(
-                F.least("n_common", "leader.n_common") * (100 + percent)
-                >= (F.col("n_shingles") + F.col("leader.n_shingles")) * percent
-            )
+            .where(F.least("n_common", "leader.n_common") * (100 + percent) >= total * percent)
+            .where(differing * (100 + percent) <= total * (100 - percent))
             .select(F.greatest("doc", "leader.doc").alias("a"), F.least("doc", "leader.doc").alias("b"))
             .distinct()
         )
@@ -247,7 +260,7 @@ def near_duplicates(
         groups = connected_components(links)
         # These have met everyone in their band.
         led = leaders.select("band", F.col("leader.doc").alias("doc"))
-        rows = live.join(led, ["band", "doc"], "left_anti").select("band", "doc", "n_shingles", "n_common", "bands")
+        rows = live.join(led, ["band", "doc"], "left_anti").select(*_MEMBER)
 
     merged = originals.select("digest", F.col("o.doc").alias("original")).join(
         groups.withColumnRenamed("node", "original"), "original", "left"
