@@ -80,7 +80,7 @@ def title_case(text: str | Column) -> Column:
     pieces = F.split(col_(text), r"(?<=[^\p{L}\p{Nd}])")
     cased = F.transform(
         pieces,
-        lambda p: F.concat(F.upper(F.substring(p, 1, 1)), F.lower(F.substring(p, 2, 1 << 30))),
+        lambda p: F.concat(F.initcap(F.substring(p, 1, 1)), F.lower(F.substring(p, F.lit(2), F.length(p)))),
     )
     return F.when(col_(text).isNull(), F.lit(None).cast("string")).otherwise(
         F.array_join(cased, "")
@@ -95,7 +95,3 @@ def weekday_name_padded(date: str | Column) -> Column:
 def epoch_day_start_seconds(date: str | Column) -> Column:
     """Seconds since the epoch of 00:00 UTC on ``date``, independent of the session zone."""
     return F.unix_date(col_(date)).cast("bigint") * F.lit(86400)
-
-
-def epoch_seconds(ts: str | Column) -> Column:
-    return F.unix_micros(col_(ts)).cast("double") / F.lit(1_000_000.0)

@@ -49,7 +49,3 @@ def rounded_total(expr: str, places: int = 2) -> str:
 def rate(condition: str) -> str:
     """Unrounded percentage of rows meeting ``condition`` (a double; null on no rows)."""
     return f"(CASE WHEN count(*) = 0 THEN NULL ELSE 100.0 * count(*) FILTER (WHERE {condition}) / count(*) END)"
-
-
-def with_ctes(*ctes: str) -> str:
-    return "WITH " + ",\n".join(ctes) + "\n"

@@ -10,6 +10,7 @@ scratch folder (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,8 @@ def _store(spark: SparkSession, data_dir: str) -> model_plan.ModelStore:
 
 
 def _out(store: model_plan.ModelStore, name: str) -> str:
-    return os.path.join(store.scratch, "outputs", name)
+    """A new folder for each call, so that results returned earlier stay readable."""
+    return os.path.join(store.scratch, "outputs", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
 def _natural(df: DataFrame) -> DataFrame:
@@ -368,6 +370,12 @@ def quarantine_invalid_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(quarantine, _out(store, "quarantine"))
 
 
+def payer_registry_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payer names that differ from a registered one only in case or spacing."""
+    store = _store(spark, data_dir)
+    return audits.payer_registry_drift(store.records, store.registry)
+
+
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.late_arrival_report(_store(spark, data_dir).records)
 

@@ -334,6 +334,31 @@ def length_of_stay_outliers(records: DataFrame, threshold: float = 3.0) -> DataF
     )
 
 
+def payer_registry_drift(records: DataFrame, registry: DataFrame) -> DataFrame:
+    """Delivered payer names that match a registered one but for case and white space.
+
+    One row per delivered name and registry row; ``is_registered`` tells
+    whether the delivered spelling is itself registered. ``records`` has one
+    row per record_id.
+    """
+    same = lambda name: F.lower(F.regexp_replace(name, r"(?U)\s+", ""))
+    delivered = (
+        records.where(F.col("insurance_provider").isNotNull())
+        .groupBy(F.col("insurance_provider").alias("delivered_name"))
+        .agg(F.count(F.lit(1)).alias("records"))
+    )
+    exact = registry.select(F.col("provider_name").alias("delivered_name")).distinct().withColumn("_exact", F.lit(True))
+    known = registry.select(F.col("id").alias("provider_id"), "provider_name")
+    return (
+        delivered.join(known, same("delivered_name") == same("provider_name"))
+        .where("delivered_name != provider_name")
+        .join(exact, "delivered_name", "left")
+        .select(
+            "delivered_name", "provider_id", "provider_name", "records", F.coalesce("_exact", F.lit(False)).alias("is_registered")
+        )
+    )
+
+
 # ------------------------------------------------------------ reference SQL
 # DuckDB statements stating what each audit returns, over the landed tables.
 
@@ -471,3 +496,12 @@ SELECT record_id, medical_condition, admission_type, stay_days, z_score FROM (
     (CAST(u.stay_days AS DOUBLE) - s.m) / s.sd AS z_score
   FROM usable u JOIN stats s USING (medical_condition, admission_type) WHERE s.sd > 0)
 WHERE abs(z_score) > 3"""
+
+PAYER_REGISTRY_DRIFT_SQL = MODEL_CTES + """, delivered AS (
+  SELECT insurance_provider AS delivered_name, count(*) AS records,
+    lower(regexp_replace(insurance_provider, '[\\s\\x{0B}\\x{85}\\p{Z}]+', '', 'g')) AS folded
+  FROM records WHERE insurance_provider IS NOT NULL GROUP BY 1)
+SELECT delivered_name, id AS provider_id, provider_name, records,
+  delivered_name IN (SELECT provider_name FROM payer_registry) AS is_registered
+FROM delivered JOIN payer_registry ON folded = lower(regexp_replace(provider_name, '[\\s\\x{0B}\\x{85}\\p{Z}]+', '', 'g'))
+WHERE delivered_name <> provider_name"""

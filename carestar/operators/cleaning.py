@@ -49,8 +49,15 @@ def dedupe_billing_import(billing: DataFrame) -> DataFrame:
 
 
 def fact_bill(amount) -> F.Column:
-    """Round a staged amount half away from zero into the fact's ``decimal(12,5)``."""
-    return F.round(amount, 5).cast(schemas.FACT_BILL_TYPE)
+    """Round a staged amount half away from zero into the fact's ``decimal(12,5)``; a larger one fails the job.
+
+    Apply it after joining the amounts to their records: those that match none must not fail anything.
+    """
+    rounded = F.round(amount, 5)
+    too_large = F.raise_error(F.concat(F.lit("bill does not fit the admission table: "), rounded.cast("string")))
+    return F.when(F.abs(rounded) >= 10_000_000, too_large.cast(schemas.FACT_BILL_TYPE)).otherwise(
+        rounded.cast(schemas.FACT_BILL_TYPE)
+    )
 
 
 def backfill_billing(admissions: DataFrame, staged: DataFrame, key: str = "patient_id") -> DataFrame:
@@ -61,10 +68,10 @@ def backfill_billing(admissions: DataFrame, staged: DataFrame, key: str = "patie
     staged side has one row per id, so no admission is added or lost.
     """
     stage = staged.where(F.col("id").isNotNull()).select(
-        F.col("id").alias("_stage_id"), fact_bill(F.col("clean_amount")).alias("_new_bill")
+        F.col("id").alias("_stage_id"), F.col("clean_amount").alias("_new_bill")
     )
     joined = admissions.join(stage, F.col(key) == F.col("_stage_id"), "left")
-    return joined.withColumn("billing_amount", F.col("_new_bill")).drop("_stage_id", "_new_bill")
+    return joined.withColumn("billing_amount", fact_bill(F.col("_new_bill"))).drop("_stage_id", "_new_bill")
 
 
 def repair_summary(billed: DataFrame, billing: DataFrame, key: str = "patient_id") -> DataFrame:
@@ -101,8 +108,9 @@ def bill_change_audit(records: DataFrame, billing: DataFrame) -> DataFrame:
     """
     staged = dedupe_billing_import(billing).where(F.col("id").isNotNull())
     joined = records.select("record_id", F.col("billing_amount").alias("old_bill")).join(
-        staged.select(F.col("id").alias("record_id"), fact_bill(F.col("clean_amount")).alias("new_bill")), "record_id"
+        staged.select(F.col("id").alias("record_id"), "clean_amount"), "record_id"
     )
+    joined = joined.withColumn("new_bill", fact_bill(F.col("clean_amount")))
     change = (F.col("new_bill") - F.col("old_bill")).cast("decimal(19,5)")
     direction = (
         F.when(F.col("old_bill").isNull() | F.col("new_bill").isNull(), "missing")

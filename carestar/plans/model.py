@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from carestar import schemas
 from carestar.operators import cleaning, normalize
-from carestar.session import list_names, materialize, new_run_dir, read_text, write_text_atomically
+from carestar.session import file_versions, list_names, materialize, new_run_dir, read_text, write_text_atomically
 from carestar.sources import landed
 
 MODEL_TABLES = ["hospital", "doctors", "insurance_provider", "patient", "admission"]
@@ -254,13 +254,18 @@ class ModelStore:
         return self._get("billed", build)
 
 
-_STORES: dict[tuple[str, str], ModelStore] = {}
+_STORES: dict[tuple, ModelStore] = {}
 _STORES_LOCK = threading.Lock()
 
 
 def model_store(spark: SparkSession, data_dir: str) -> ModelStore:
-    """The shared :class:`ModelStore` of this session for ``data_dir``."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir))
+    """The shared :class:`ModelStore` of this session for the tables that ``data_dir`` holds now.
+
+    New, changed or removed files start a new store.
+    """
+    tables = ("admission_records", "billing_reimport", "payer_registry")
+    files = tuple(file_versions(spark, landed.table_path(data_dir, t)) for t in tables)
+    key = (spark.sparkContext.applicationId, data_dir, files)
     with _STORES_LOCK:
         if key not in _STORES:
             _STORES[key] = ModelStore(spark, data_dir, new_run_dir(spark, "store"))

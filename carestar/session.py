@@ -41,14 +41,6 @@ def shared_dir(spark: SparkSession) -> str:
     return _LOCAL_FALLBACKS[key]
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint`` usable, keeping any folder already set."""
-    folder = shared_dir(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(os.path.join(folder, "rdd-checkpoints"))
-    return folder
-
-
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, uniquely named folder under the shared scratch folder."""
     return os.path.join(shared_dir(spark), f"{label}-{uuid.uuid4().hex[:12]}")
@@ -123,6 +115,26 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def file_versions(spark: SparkSession, path: str) -> tuple[tuple[str, int, int], ...]:
+    """(path, size, modification time) of every file at or under ``path``; none if it does not exist."""
+    fs, p = _fs_path(spark, path)
+    if not fs.exists(p):
+        return ()
+    found, files = [], fs.listFiles(p, True) if fs.getFileStatus(p).isDirectory() else None
+    if files is None:
+        status = fs.getFileStatus(p)
+        return ((path, status.getLen(), status.getModificationTime()),)
+    while files.hasNext():
+        status = files.next()
+        found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return tuple(sorted(found))
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_path(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs_path(spark, path)
     return bool(fs.exists(p))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestar import schemas
+from carestar.session import is_folder
 
 DATE_FORMAT = "yyyy-MM-dd"
 _DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -22,7 +23,7 @@ def _read(spark: SparkSession, path: str, schema, fmt: str) -> DataFrame:
     if fmt == "parquet":
         return reader.parquet(path)
     if fmt == "csv":
-        return reader.option("header", True).option("mode", "FAILFAST").csv(path)
+        return reader.option("header", True).option("enforceSchema", False).option("mode", "FAILFAST").csv(path)
     raise ValueError(f"unsupported format: {fmt}")
 
 
@@ -31,6 +32,24 @@ def table_path(data_dir: str, table: str) -> str:
     return os.path.join(data_dir, f"{table}.parquet")
 
 
+def read_table_stream(
+    spark: SparkSession, data_dir: str, table: str, schema, files_per_batch: int | None = None
+) -> DataFrame:
+    """A table of a data folder as an unbounded stream of its files.
+
+    Streams ``<table>.parquet`` if that is a folder of part files, else every
+    file of ``data_dir`` whose name starts with the table's. All files present
+    make one batch unless ``files_per_batch`` limits it.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    path = table_path(data_dir, table)
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{table}*.parquet").parquet(data_dir)
+
+
 def read_admission_records(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Landed admission records exactly as delivered, repeats included."""
     return _read(spark, path, schemas.ADMISSION_RECORDS, fmt)

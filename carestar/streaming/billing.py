@@ -16,17 +16,11 @@ from pyspark.sql import functions as F
 from carestar import schemas
 from carestar.operators.cleaning import fact_bill
 from carestar.operators.normalize import MODEL_CTES
+from carestar.sources.landed import read_table_stream
 
 
-def read_billing_stream(
-    spark: SparkSession, folder: str, file_glob: str = "billing_reimport*.parquet", files_per_batch: int = 1
-) -> DataFrame:
-    return (
-        spark.readStream.schema(schemas.BILLING_REIMPORT)
-        .option("pathGlobFilter", file_glob)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+def read_billing_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    return read_table_stream(spark, folder, "billing_reimport", schemas.BILLING_REIMPORT, files_per_batch)
 
 
 def _write_batch_maxima(log_path: str):
@@ -55,8 +49,9 @@ def merged_bills(spark: SparkSession, log_path: str) -> DataFrame:
 
 def apply_bills(admissions: DataFrame, bills: DataFrame) -> DataFrame:
     """Admissions with the merged bill of their patient id (null when none arrived)."""
-    b = bills.select(F.col("id").alias("patient_id"), fact_bill(F.col("clean_amount")).alias("billing_amount"))
-    return admissions.drop("billing_amount").join(b, "patient_id", "left")
+    b = bills.withColumnRenamed("id", "patient_id")
+    joined = admissions.drop("billing_amount").join(b, "patient_id", "left")
+    return joined.withColumn("billing_amount", fact_bill(F.col("clean_amount"))).drop("clean_amount")
 
 
 def bills_per_patient(billed: DataFrame) -> DataFrame:

@@ -15,21 +15,14 @@ from pyspark.sql import functions as F
 from carestar import schemas
 from carestar.functions.columns import epoch_day_start_seconds, is_emergency
 from carestar.operators.normalize import MODEL_CTES
-from carestar.sources.landed import type_records
+from carestar.sources.landed import read_table_stream, type_records
 
 SECONDS_PER_DAY = 86400
 
 
-def read_record_stream(
-    spark: SparkSession, folder: str, file_glob: str = "admission_records*.parquet", files_per_batch: int = 1
-) -> DataFrame:
+def read_record_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Landed records as an unbounded stream, with the declared schema."""
-    return (
-        spark.readStream.schema(schemas.ADMISSION_RECORDS)
-        .option("pathGlobFilter", file_glob)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+    return read_table_stream(spark, folder, "admission_records", schemas.ADMISSION_RECORDS, files_per_batch)
 
 
 def first_deliveries(stream: DataFrame) -> DataFrame:
@@ -61,9 +54,8 @@ def emergency_arrivals(stream: DataFrame, late_after_days: int = 30) -> DataFram
     A record is late when it lands more than ``late_after_days`` after 00:00
     UTC of its admission day. Late records are counted apart, never dropped.
     """
-    typed = type_records(first_deliveries(stream)).where(
-        is_emergency() & F.col("admission_date").isNotNull()
-    )
+    # Copies of a record are equal, so only the ids of emergencies need remembering.
+    typed = type_records(first_deliveries(stream.where(is_emergency()))).where(F.col("admission_date").isNotNull())
     limit_us = (epoch_day_start_seconds("admission_date") + F.lit(late_after_days * SECONDS_PER_DAY)) * F.lit(
         1_000_000
     )

@@ -2,7 +2,9 @@
 
 Each job runs its stream to the end of the data present (``availableNow``),
 then returns the table the stream maintains, read back as a batch DataFrame.
-Progress and output live in a new folder under the shared scratch folder.
+Progress and output live in ``root``: called again with the same one, a job
+takes up only files that it has not finished yet. Without it, each call starts
+anew in a folder under the shared scratch folder.
 """
 
 from __future__ import annotations
@@ -19,18 +21,18 @@ from carestar.sources import landed
 from carestar.streaming import billing, records
 
 
-def admission_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def admission_stream_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream landed records into the typed record table, one row per record_id."""
-    run = new_run_dir(spark, "stream-ingest")
+    run = root or new_run_dir(spark, "stream-ingest")
     table = os.path.join(run, "records")
     stream = records.read_record_stream(spark, data_dir)
     records.run_record_ingest(stream, table, os.path.join(run, "checkpoint"))
     return spark.read.schema(schemas.RECORDS).parquet(table)
 
 
-def emergency_arrivals_by_day_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def emergency_arrivals_by_day_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Streaming on-time and late emergency counts per admission day."""
-    run = new_run_dir(spark, "stream-arrivals")
+    run = root or new_run_dir(spark, "stream-arrivals")
     log = os.path.join(run, "updates")
     counts = records.emergency_arrivals(records.read_record_stream(spark, data_dir))
     records.run_update_log(counts, log, os.path.join(run, "checkpoint"))
@@ -38,9 +40,9 @@ def emergency_arrivals_by_day_stream(spark: SparkSession, data_dir: str) -> Data
     return records.latest_per_key(written, ["admission_date"])
 
 
-def billing_reimport_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def billing_reimport_merge(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream re-imported bills into the admission table; one row per billed patient id."""
-    run = new_run_dir(spark, "stream-bills")
+    run = root or new_run_dir(spark, "stream-bills")
     log = os.path.join(run, "bill_log")
     billing.run_bill_merge(billing.read_billing_stream(spark, data_dir), log, os.path.join(run, "checkpoint"))
     admissions = model_store(spark, data_dir).model.admission
