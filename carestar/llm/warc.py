@@ -63,17 +63,15 @@ def _shards(pages: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
     step = ((high or 0) - (low or 0)) // RANGES + 1
     at = F.coalesce(F.floor((F.col("page") - F.lit(low or 0)) / step), F.lit(-1)).cast("bigint")
     sizes = pages.groupBy(at.alias("at")).agg(F.sum(F.length("payload") + F.lit(500)).alias("n")).collect()
-    bounds, total = [], 0
+    ranges, shard, total = [], 0, 0
     for row in sorted(sizes):
         if total >= shard_bytes:
-            bounds.append(row["at"])
-            total = 0
+            shard, total = shard + 1, 0
+        ranges.append((row["at"], shard))
         total += row["n"]
-    shard = F.lit(0)
-    starts = F.array(*map(F.lit, bounds)) if bounds else F.array().cast("array<bigint>")
-    if bounds:
-        shard = F.size(F.filter(starts, lambda b: b <= at))
-    return pages.withColumn("shard", shard), len(bounds) + 1
+    # At most RANGES + 1 rows.
+    table = F.broadcast(pages.sparkSession.createDataFrame(ranges, "at bigint, shard int"))
+    return pages.withColumn("at", at).join(table, "at"), shard + 1
 
 
 def _revisits(pages: DataFrame, min_bytes: int, run: str) -> DataFrame:
@@ -90,7 +88,7 @@ def write_archives(
     pages: DataFrame,
     folder: str,
     min_revisit_bytes: int = 0,
-    shard_bytes: int = 1 << 28,
+    shard_bytes: int = 1 << 26,
     file_bytes: int = 1 << 25,
     date: str = "1970-01-01T00:00:00Z",
     id_col: str = "page_id",
