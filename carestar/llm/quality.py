@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import xxhash
@@ -18,6 +19,7 @@ from carestar.llm.text import map_rows
 
 FEATURES = 1 << 16
 CACHED_WORDS = 300_000
+TRAINING_PARTS = 12
 _SYMBOLS = re.compile(rb"[#*$%&|<>]")
 _PAIR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -32,6 +34,7 @@ class QualityModel:
     shift: float
 
 
+@lru_cache(maxsize=CACHED_WORDS)
 def _word_features(word: bytes) -> list[int]:
     """The word and its runs of three characters, ends marked, as feature numbers."""
     marked = f"<{word.decode()}>"
@@ -80,7 +83,9 @@ def train_quality_model(
     text = F.coalesce(F.col(text_col).cast("string"), F.lit("")).cast("binary")
     rows = (
         docs.join(F.broadcast(chosen), F.col(id_col) == F.col("_id"))
-        .select("_id", "label", vector(text).alias("features"))
+        .select("_id", "label", text.alias("text"))
+        .repartition(TRAINING_PARTS, "_id")
+        .select("_id", "label", vector("text").alias("features"))
         .withColumn("held", F.pmod(F.xxhash64(F.lit(7), "_id"), F.lit(5)) == 0)
         .cache()
     )
