@@ -42,6 +42,30 @@ def _word_features(word: bytes) -> list[int]:
     return [xxhash.xxh3_64_intdigest(word) % FEATURES, *(xxhash.xxh3_64_intdigest(g, 1) % FEATURES for g in grams)]
 
 
+class _WordWeights(dict):
+    """The sum of the weights of a word's features, worked out at first use."""
+
+    def __init__(self, weights: np.ndarray):
+        self.weights, self.grams = weights.tolist(), {}
+
+    def __missing__(self, word: bytes) -> float:
+        marked = f"<{word.decode()}>"
+        total = self.weights[xxhash.xxh3_64_intdigest(word) % FEATURES]
+        for i in range(len(marked) - 2):
+            gram = marked[i : i + 3]
+            if gram not in self.grams:
+                self.grams[gram] = self.weights[xxhash.xxh3_64_intdigest(gram.encode(), 1) % FEATURES]
+            total += self.grams[gram]
+        self[word] = total
+        return total
+
+    def trim(self) -> None:
+        """Start anew when full."""
+        for held in (self, self.grams):
+            if len(held) > CACHED_WORDS:
+                held.clear()
+
+
 def _pair_features(hashes: np.ndarray) -> np.ndarray:
     mixed = hashes[:-1] * _PAIR + hashes[1:]
     return ((mixed ^ (mixed >> np.uint64(31))) * _PAIR >> np.uint64(48)).astype(np.int64) % FEATURES
@@ -107,10 +131,9 @@ def _counts(text: bytes, words: list[bytes]) -> tuple[int, int, int, int]:
     """Characters in words, symbols, repeated lines and words in repeated runs of five."""
     lines = Counter(line for line in text.split(b"\n") if line and not line.isspace())
     runs = list(zip(words, words[1:], words[2:], words[3:], words[4:]))
-    seen = Counter(runs)
     repeated = 0
-    if len(seen) < len(runs):
-        upto = 0
+    if len(set(runs)) < len(runs):
+        seen, upto = Counter(runs), 0
         for i, r in enumerate(runs):
             if seen[r] > 1:
                 repeated += i + 5 - max(i, upto)
@@ -134,7 +157,8 @@ def judge_quality(
     state: dict = {}
 
     def judge(ids: list, texts: list) -> Iterator[tuple]:
-        known = state.setdefault("known", {})
+        if model is not None and not state:
+            state["known"] = _WordWeights(model.weights)
         for doc, text in zip(ids, texts):
             text = text or b""
             words = text.split()
@@ -143,10 +167,8 @@ def judge_quality(
             failed = n < 10 or 100 * counts[3] > 20 * n
             p = None
             if model is not None and n:
-                if len(known) > CACHED_WORDS:
-                    known.clear()
-                for w in set(words).difference(known):
-                    known[w] = float(model.weights[_word_features(w)].sum())
+                known = state["known"]
+                known.trim()
                 total = sum(map(known.__getitem__, words)) + model.weights[_pair_features(_hashes(words))].sum()
                 margin = model.slope * (total / n + model.intercept) + model.shift
                 p = float(1 / (1 + np.exp(-np.clip(margin, -500, 500))))
