@@ -9,6 +9,7 @@ scratch folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -16,10 +17,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestar import schemas
-from carestar.operators import analytics, audits, cleaning, keys, learning, normalize, reports, sketches
+from carestar.operators import (
+    analytics,
+    audits,
+    cleaning,
+    coding,
+    keys,
+    learning,
+    normalize,
+    reports,
+    significance,
+    sketches,
+)
 from carestar.plans import model as model_plan
 from carestar.plans import refresh
-from carestar.session import materialize
+from carestar.session import materialize, shared_dir
 from carestar.sources import landed
 
 
@@ -71,10 +83,18 @@ def repair_billing(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.repair_summary(billed, store.billing)
 
 
-def full_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild everything from the landed tables and publish it as one run."""
+def published_root(spark: SparkSession, data_dir: str) -> str:
+    """Where the runs over ``data_dir`` are published, the same in every session with this shared folder."""
+    return os.path.join(shared_dir(spark), "published", hashlib.sha256(data_dir.encode()).hexdigest()[:16])
+
+
+def full_refresh_run(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Rebuild everything from the landed tables and publish it in place of the run before.
+
+    Later sessions read it with :func:`carestar.plans.model.published_model`.
+    """
     store = _store(spark, data_dir)
-    return refresh.full_refresh(store.raw, store.billing, _out(store, "refresh"))
+    return refresh.full_refresh(store.raw, store.billing, root or published_root(spark, data_dir))
 
 
 def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -370,6 +390,19 @@ def quarantine_invalid_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(quarantine, _out(store, "quarantine"))
 
 
+def standardize_coded_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write records with standard codes and the list of replaced values; return the codes of each record."""
+    store = _store(spark, data_dir)
+    materialize(coding.replaced_codes(store.records), _out(store, "replaced_codes"))
+    coded = materialize(coding.standardize_codes(store.records), _out(store, "coded_records"))
+    return coded.select("record_id", *audits.CODED_DOMAINS, "unresolved")
+
+
+def emergency_rate_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the emergency rate differs by age group, gender, condition or payer beyond chance."""
+    return significance.emergency_rate_significance(coding.standardize_codes(_store(spark, data_dir).records))
+
+
 def payer_registry_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payer names that differ from a registered one only in case or spacing."""
     store = _store(spark, data_dir)

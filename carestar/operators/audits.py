@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from carestar.functions.columns import epoch_day_start_seconds, rows, stay_days
 from carestar.operators.normalize import JOIN_VALUES, MODEL_CTES, identity_patients
+from carestar.session import materialize, new_run_dir
 
 SECONDS_PER_DAY = 86400
 
@@ -151,7 +152,8 @@ def category_value_audit(records: DataFrame, domains: dict[str, list[str]] | Non
     )
 
 
-def _unpivot_counts(df: DataFrame, checks: list[tuple[str, Column]], label: str, value: str) -> DataFrame:
+def unpivot_counts(df: DataFrame, checks: list[tuple[str, Column]], label: str, value: str) -> DataFrame:
+    """Rows that meet each named condition, one row per condition, in one pass."""
     agg = df.agg(*[F.count_if(cond).cast("bigint").alias(f"c{i}") for i, (_, cond) in enumerate(checks)])
     return agg.select(
         F.explode(
@@ -175,7 +177,7 @@ def date_sanity_audit(records: DataFrame) -> DataFrame:
         ("age_out_of_range", (F.col("age") < 0) | (F.col("age") > 120)),
         ("missing_age", F.col("age").isNull()),
     ]
-    return _unpivot_counts(records, checks, "issue", "records")
+    return unpivot_counts(records, checks, "issue", "records")
 
 
 def repeat_delivery_audit(raw: DataFrame) -> DataFrame:
@@ -290,6 +292,11 @@ def late_arrival_report(records: DataFrame, late_after_days: int = 7) -> DataFra
     )
 
 
+def _stored(statistics: DataFrame) -> DataFrame:
+    """Group statistics written and read back: Spark then knows their size and needn't shuffle the records to join them."""
+    return materialize(statistics, new_run_dir(statistics.sparkSession, "statistics"))
+
+
 def billing_outliers_by_condition(records: DataFrame, threshold: float = 3.0) -> DataFrame:
     """Bills more than ``threshold`` population standard deviations from their condition's mean."""
     usable = records.where(F.col("billing_amount").isNotNull() & F.col("medical_condition").isNotNull())
@@ -299,7 +306,7 @@ def billing_outliers_by_condition(records: DataFrame, threshold: float = 3.0) ->
     )
     z = (F.col("billing_amount").cast("double") - F.col("_mean")) / F.col("_sd")
     return (
-        usable.join(stats, "medical_condition")
+        usable.join(_stored(stats), "medical_condition")
         .where(F.col("_sd") > 0)
         .select("record_id", "medical_condition", "billing_amount", z.alias("z_score"))
         .where(F.abs("z_score") > threshold)
@@ -327,7 +334,7 @@ def length_of_stay_outliers(records: DataFrame, threshold: float = 3.0) -> DataF
     )
     z = (F.col("stay_days").cast("double") - F.col("_mean")) / F.col("_sd")
     return (
-        usable.join(stats, keys)
+        usable.join(_stored(stats), keys)
         .where(F.col("_sd") > 0)
         .select("record_id", *keys, F.col("stay_days").cast("int").alias("stay_days"), z.alias("z_score"))
         .where(F.abs("z_score") > threshold)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from carestar import schemas
 from carestar.operators import cleaning, normalize
+from carestar.operators.audits import unpivot_counts
 from carestar.session import file_versions, list_names, materialize, new_run_dir, read_text, write_text_atomically
 from carestar.sources import landed
 
@@ -116,19 +117,17 @@ def validate_constraints(model: StarModel) -> DataFrame:
         checks = []
         if name in _NOT_NULL_NAMES:
             c = _NOT_NULL_NAMES[name]
-            checks.append((f"not_null:{c}", F.count_if(F.col(c).isNull())))
+            checks.append((f"not_null:{c}", F.col(c).isNull()))
         for c, limit in schemas.MAX_LENGTHS.get(name, {}).items():
-            checks.append((f"max_len:{c}", F.count_if(F.length(c) > limit)))
+            checks.append((f"max_len:{c}", F.length(c) > limit))
         if checks:
-            agg = df.agg(*[expr.alias(f"c{i}") for i, (_, expr) in enumerate(checks)])
-            for i, (rule, _) in enumerate(checks):
-                parts.append(_rows(name, rule, agg.select(F.col(f"c{i}").alias("v"))))
+            counts = unpivot_counts(df, checks, "rule", "violations")
+            parts.append(counts.select(F.lit(name).alias("table_name"), "rule", "violations"))
     admission = tables["admission"]
     for fk, target in _FOREIGN_KEYS.items():
-        dangling = admission.where(F.col(fk).isNotNull()).join(
-            tables[target].select(F.col("id").alias(fk)), fk, "left_anti"
-        )
-        parts.append(_rows("admission", f"fk:{fk}", dangling.agg(F.count(F.lit(1)).alias("v"))))
+        used = admission.where(F.col(fk).isNotNull()).groupBy(fk).agg(F.count(F.lit(1)).alias("n"))
+        dangling = used.join(tables[target].select(F.col("id").alias(fk)), fk, "left_anti")
+        parts.append(_rows("admission", f"fk:{fk}", dangling.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("v"))))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -189,6 +188,15 @@ def current_run(spark: SparkSession, root: str) -> str | None:
     return os.path.join(root, json.loads(text)["run"])
 
 
+def published_model(spark: SparkSession, root: str) -> StarModel | None:
+    """The tables of the newest published run, or None before the first."""
+    run = current_run(spark, root)
+    if run is None:
+        return None
+    read = lambda name: spark.read.schema(schemas.MODEL_SCHEMAS[name]).parquet(os.path.join(run, "tables", name))
+    return StarModel(**{name: read(name) for name in MODEL_TABLES})
+
+
 # --------------------------------------------------------- per-input reuse
 
 

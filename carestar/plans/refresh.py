@@ -9,13 +9,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carestar.operators import audits, cleaning, normalize, reports
+from carestar.operators import analytics, audits, cleaning, normalize, reports
 from carestar.plans import model as model_plan
 from carestar.session import materialize
 from carestar.sources import landed
 
-# Reports written by a full refresh: name -> (function, input) where input is
-# "admissions" (names and patient attributes, no bills), "billed" or "patient".
+# Reports written by a full refresh: name -> (function, input). "admissions"
+# have names, patient attributes and bills; "records" are the typed records.
 REFRESH_REPORTS = {
     "age_distribution": (reports.age_distribution, "admissions"),
     "gender_distribution": (reports.gender_distribution, "patient"),
@@ -27,57 +27,68 @@ REFRESH_REPORTS = {
     "emergency_volume_by_age": (reports.emergency_volume_by_age, "admissions"),
     "emergency_rate_by_condition": (reports.emergency_rate_by_condition, "admissions"),
     "length_of_stay_by_type": (reports.length_of_stay_by_type, "admissions"),
-    "revenue_by_admission_type": (reports.revenue_by_admission_type, "billed"),
+    "revenue_by_admission_type": (reports.revenue_by_admission_type, "admissions"),
     "emergency_by_month": (reports.emergency_by_month, "admissions"),
     "emergency_by_weekday": (reports.emergency_by_weekday, "admissions"),
     "emergency_by_provider": (reports.emergency_by_provider, "admissions"),
-    "avg_billing_by_hospital": (reports.avg_billing_by_hospital, "billed"),
-    "negative_billing_count": (reports.negative_billing_count, "billed"),
-    "negative_billing_by_provider": (reports.negative_billing_by_provider, "billed"),
+    "avg_billing_by_hospital": (reports.avg_billing_by_hospital, "admissions"),
+    "negative_billing_count": (reports.negative_billing_count, "admissions"),
+    "negative_billing_by_provider": (reports.negative_billing_by_provider, "admissions"),
     "doctor_caseload": (reports.doctor_caseload, "admissions"),
-    "top_doctors": (reports.top_doctors, "billed"),
-    "bottom_doctors": (reports.bottom_doctors, "billed"),
-    "provider_billing_distribution": (reports.provider_billing_distribution, "billed"),
+    "top_doctors": (reports.top_doctors, "admissions"),
+    "bottom_doctors": (reports.bottom_doctors, "admissions"),
+    "provider_billing_distribution": (reports.provider_billing_distribution, "admissions"),
     "condition_gender_crosstab": (reports.condition_gender_crosstab, "admissions"),
-    "condition_billing": (reports.condition_billing, "billed"),
-    "billing_anomaly_summary": (reports.billing_anomaly_summary, "billed"),
-    "clean_billing_average": (reports.clean_billing_average, "billed"),
+    "condition_billing": (reports.condition_billing, "admissions"),
+    "billing_anomaly_summary": (reports.billing_anomaly_summary, "admissions"),
+    "clean_billing_average": (reports.clean_billing_average, "admissions"),
     "payer_mix": (reports.payer_mix, "admissions"),
     "overall_length_of_stay": (reports.overall_length_of_stay, "admissions"),
+    "emergency_trend_by_year_month": (reports.emergency_trend_by_year_month, "admissions"),
+    "hospital_scorecard": (reports.hospital_scorecard, "admissions"),
+    "payer_scorecard": (reports.payer_scorecard, "admissions"),
+    "top_doctors_per_hospital": (reports.top_doctors_per_hospital, "admissions"),
+    "condition_test_result_crosstab": (reports.condition_test_result_crosstab, "admissions"),
+    "daily_census": (analytics.daily_census, "admissions"),
     "duplicate_patient_admissions": (audits.duplicate_patient_admissions, "admissions"),
+    "category_value_audit": (audits.category_value_audit, "records"),
+    "date_sanity_audit": (audits.date_sanity_audit, "records"),
+    "late_arrival_report": (audits.late_arrival_report, "records"),
+    "billing_outliers_by_condition": (audits.billing_outliers_by_condition, "records"),
+    "length_of_stay_outliers": (audits.length_of_stay_outliers, "records"),
 }
 
 
 def full_refresh(raw: DataFrame, billing: DataFrame, root: str) -> DataFrame:
-    """Load, normalize, validate, clean names, backfill bills, write tables and reports, publish.
+    """Load, normalize, clean names, backfill bills, validate, write the reports, publish.
 
     Everything goes to a new run folder, which is published (see
     :func:`carestar.plans.model.current_run`) only after every table and
-    report is written, so readers never see two runs mixed. A key violation fails the run before anything is published.
+    report is written, so readers never see two runs mixed. A key violation
+    fails the run before any report is written or anything published.
     Returns the row count of each model table as written.
     """
     run_dir = os.path.join(root, f"run-{uuid.uuid4().hex[:12]}")
     records = materialize(landed.ingest_records(raw), os.path.join(run_dir, "work", "records"))
     built = model_plan.build_model(records, os.path.join(run_dir, "work", "model"))
-    validation = materialize(
-        model_plan.validate_constraints(built), os.path.join(run_dir, "reports", "validate_constraints")
-    )
-    model_plan.assert_keys_valid(validation)
-
     patient = cleaning.clean_patient_names(built.patient)
     staged = cleaning.dedupe_billing_import(billing)
     admission = cleaning.backfill_billing(cleaning.clear_billing(built.admission), staged)
     final = model_plan.write_star_schema(
         built.replace(patient=patient, admission=admission), os.path.join(run_dir, "tables")
     )
+    validation = materialize(
+        model_plan.validate_constraints(final), os.path.join(run_dir, "reports", "validate_constraints")
+    )
+    model_plan.assert_keys_valid(validation)
 
     inputs = {
-        "admissions": model_plan.admissions_joined(final),
+        "admissions": materialize(model_plan.admissions_joined(final), os.path.join(run_dir, "work", "admissions")),
         "patient": final.patient,
+        "records": records,
     }
-    inputs["billed"] = inputs["admissions"]
     for name, (fn, source) in REFRESH_REPORTS.items():
-        fn(inputs[source]).write.mode("overwrite").parquet(os.path.join(run_dir, "reports", name))
+        fn(inputs[source]).write.parquet(os.path.join(run_dir, "reports", name))
 
     model_plan.publish(raw.sparkSession, root, run_dir)
     counts = [
