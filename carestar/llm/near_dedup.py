@@ -16,7 +16,7 @@ from carestar.session import materialize, new_run_dir
 
 COORDINATES = 128
 MAX_MISS = 1e-6
-LEADERS, LATER_LEADERS = 8, 256
+LEADERS, LATER_LEADERS = 2, 256
 PARITY_BITS = 1024
 _MEMBER = ("band", "doc", "n_shingles", "n_common", "bands", "parity")
 _GOLDEN = 0x9E3779B97F4A7C15
