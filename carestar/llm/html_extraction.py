@@ -34,15 +34,22 @@ _ASIDE_WORDS = frozenset(
     " respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 
+Block = tuple[tuple[str, ...], str, int]
 
-def page_blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
+
+def _in_article(path: tuple[str, ...]) -> int:
+    """The length of the path to the outermost article or main element; 0 if there is none."""
+    return next((i for i, name in enumerate(path, 1) if name.partition(".")[0] in ("article", "main")), 0)
+
+
+def page_blocks(page: str) -> list[Block]:
     """The text blocks of ``page`` in order: the path of containers around each, its text, and its link characters.
 
     A path names each open element by tag and first class, digits left out, so
     that pages from one template agree. Menus, headers outside an article,
     footers, sidebars, notices, adverts, forms and comments are left out.
     """
-    blocks: list[tuple[tuple[str, ...], str, int]] = []
+    blocks: list[Block] = []
     stack: list[tuple[str, str]] = []  # open block elements: tag and generalised name
     hidden: int | None = None  # size of the stack outside the outermost element that is left out
     words: list[str] = []
@@ -97,8 +104,33 @@ def page_blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
     return blocks
 
 
-def best_container(blocks: list[tuple[tuple[str, ...], str, int]]) -> str | None:
-    """The path whose own blocks hold most text outside links; half of it counts for the container around."""
+def _whole_article(blocks: list[Block], part: tuple[str, ...]) -> tuple[str, ...]:
+    """The container of the article that ``part`` belongs to.
+
+    That is the article or main element around it, or else the closest
+    container with nine tenths of the text outside links. A title (h1) further
+    out is taken in if little else comes with it.
+    """
+    held = [0] * (len(part) + 1)  # text by how much of the path to ``part`` it shares
+    title = 0
+    for path, text, linked in blocks:
+        shared = next((i for i, (a, b) in enumerate(zip(path, part)) if a != b), min(len(path), len(part)))
+        held[shared] += len(text) - linked
+        if path and re.match(r"h1\b", path[-1]):
+            title = max(title, shared + 1)
+    for i in reversed(range(len(part))):
+        held[i] += held[i + 1]
+    top = _in_article(part) or max(i for i, n in enumerate(held) if 10 * n >= 9 * held[0])
+    if title and title - 1 < top and 10 * held[top] >= 9 * held[title - 1]:
+        top = title - 1
+    return part[:top]
+
+
+def best_container(blocks: list[Block]) -> str | None:
+    """The container of the article around the path whose own blocks hold most text outside links.
+
+    Half of a path's text counts for the container around.
+    """
     scores: dict[tuple[str, ...], float] = defaultdict(float)
     for path, text, linked in blocks:
         worth = len(text) - 2 * linked
@@ -106,10 +138,10 @@ def best_container(blocks: list[tuple[tuple[str, ...], str, int]]) -> str | None
         scores[own] += worth
         scores[own[:-1]] += worth / 2
     best = max(scores, key=lambda p: (scores[p], len(p), p), default=None)
-    return None if best is None or scores[best] <= 0 else "/".join(best)
+    return None if best is None or scores[best] <= 0 else "/".join(_whole_article(blocks, best))
 
 
-def container_text(blocks: list[tuple[tuple[str, ...], str, int]], container: str | None) -> str:
+def container_text(blocks: list[Block], container: str | None) -> str:
     if container is None:
         return ""
     top = tuple(container.split("/")) if container else ()
@@ -123,7 +155,8 @@ def extract_main_text(
 
     Every page votes for the container that holds most of its text; the pages
     of a host that name the most frequent container are then read again from
-    it. Pages that lack it, and pages without a host, keep their own.
+    it. Pages that lack it, pages without a host, and pages whose article
+    reaches further than a container that is no article element keep their own.
 
     Character references are decoded, white space in a block becomes one
     space, and blocks are joined by an empty line. Null, empty and textless
@@ -153,9 +186,11 @@ def extract_main_text(
         for page, container in zip(held, agreed):
             blocks = page_blocks(page or "")
             text = container_text(blocks, container)
-            if not text:
-                container = best_container(blocks)
-                text = container_text(blocks, container)
+            if not text or not _in_article(tuple(container.split("/"))):
+                own = best_container(blocks)
+                if not text or own is not None and f"{container}/".startswith(f"{own}/" if own else ""):
+                    container = own
+                    text = container_text(blocks, container)
             yield text, len(text), container
 
     @F.pandas_udf("text string, n_chars bigint, container string")

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer, models
 
 from carestar.llm.components import connected_components
 from carestar.llm.decontamination import benchmark_overlap
-from carestar.llm.html_extraction import extract_main_text
+from carestar.llm.html_extraction import best_container, container_text, extract_main_text, page_blocks
 from carestar.llm.line_dedup import drop_shared_lines
 from carestar.llm.near_dedup import near_duplicates, shingle_hashes, similarity_sketch
 from carestar.llm.packing import pack_documents, packing_plan
@@ -182,6 +182,27 @@ def test_main_text_leaves_the_frame_of_the_page_out(spark):
     assert got == {i: text.format(i) for i in range(3)} | {7: "", 8: ""}
 
 
+def main_text(page):
+    blocks = page_blocks(page)
+    return container_text(blocks, best_container(blocks))
+
+
+def test_main_text_holds_every_part_of_the_article(spark):
+    long, short = "Many words of the story. " * 12, "Fewer words of it. " * 10
+    pages = {
+        f"<article><h1>Title</h1><p>Lead</p><div class=body><p>{long}</div></article><p>Other": ["Title", "Lead", long],
+        f"<div id=page><div class=first><p>{long}</div><div class=second><p>{short}</div></div>": [long, short],
+        f"<div id=page><h1>Title</h1><div class=text><p>{long * 3}</div></div>": ["Title", long * 3],
+    }
+    for page, want in pages.items():
+        assert main_text(page) == "\n\n".join(x.strip() for x in want)
+    # Most pages of the host have one section; the page with two keeps both.
+    one, two = f"<div class=first><p>{long}</div>", f"<div class=first><p>{long}</div><div class=second><p>{short}</div>"
+    rows = [(i, "http://h.org/", page) for i, page in enumerate([one, one, one, two])]
+    got = extract_main_text(spark.createDataFrame(rows, "page_id int, url string, html string")).where("page_id = 3").first()
+    assert got.text == f"{long.strip()}\n\n{short.strip()}"
+
+
 def test_archives_give_back_every_page(spark):
     rows = [(i, f"http://h.org/{i}", "same" if i % 3 == 0 else f"page {i} é\r\n\r\n" * i) for i in range(1, 40)]
     rows += [(50, None, None), (51, "http://h.org/a b", ""), (None, "http://h.org/n", "same")]
