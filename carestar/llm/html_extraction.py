@@ -6,6 +6,7 @@ import html
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,21 +28,64 @@ _INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike"
     " strong sub sup time tt u var wbr".split()
 )
-_ASIDE = frozenset("nav footer aside form button dialog menu head".split())
+_ASIDE = frozenset("nav footer aside button dialog menu head".split())
 _ASIDE_WORDS = frozenset(
     "ad ads advert advertisement adverts advertising banner breadcrumb breadcrumbs comment comments consent cookie"
     " cookies disqus footer header menu nav navbar navigation newsletter notice notices popup promo related reply"
     " respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+_STATE_WORDS = frozenset("has have no not with without open closed enabled disabled".split())
 
 Block = tuple[tuple[str, ...], str, int]
 
 
+@lru_cache(maxsize=10_000)
+def _named_aside(names: str) -> bool:
+    """Whether a class or id names an aside. ``has-sidebar`` or ``comments-open`` tell of the page, not of the element."""
+    words = (set(re.split(r"[^a-z]+", name)) for name in names.split())
+    return any(w & _ASIDE_WORDS and not w & _STATE_WORDS for w in words)
+
+
 def _in_article(path: tuple[str, ...]) -> int:
     """The length of the path to the outermost article or main element; 0 if there is none."""
     return next((i for i, name in enumerate(path, 1) if name.partition(".")[0] in ("article", "main")), 0)
 
 
+def _without_asides(found: list[tuple[Block, tuple[int, ...]]]) -> list[Block]:
+    """The blocks outside asides; each comes with the numbers of the possible asides around it.
+
+    Possible asides that hold the page's articles, or its first heading and
+    most of its text, are wrappers and stay; without articles and headings,
+    those with nine tenths of the text. If nothing else is left, all stay.
+    """
+    if not any(around for _, around in found):
+        return [block for block, _ in found]
+    sizes = [len(text) - linked for (_, text, linked), _ in found]
+    wrappers: set[int] = set()
+    settled = False
+    articles = [
+        i
+        for i, ((path, *_), _) in enumerate(found)
+        if sizes[i] and (end := _in_article(path)) and not _named_aside(path[end - 1])  # comments can be articles
+    ]
+    if articles:
+        least = min(len(found[i][1]) for i in articles)
+        own = [i for i in articles if len(found[i][1]) == least]
+        if sum(sizes[i] for i in own) > sum(n for n, (_, around) in zip(sizes, found) if len(around) < least):
+            settled = True
+            wrappers.update(*(found[i][1] for i in own))
+    held: dict[int, int] = defaultdict(int)
+    for n, (_, around) in zip(sizes, found):
+        for aside in around:
+            held[aside] += n
+    headed = next((around for (path, *_), around in found if path and re.match(r"h\d", path[-1])), None)
+    if headed is not None:
+        wrappers.update(aside for aside in headed if 2 * held[aside] > sum(sizes))
+    elif not settled:
+        wrappers.update(aside for aside, n in held.items() if 10 * n > 9 * sum(sizes))
+    return [block for block, around in found if wrappers.issuperset(around)] or [block for block, _ in found]
+
+
 def page_blocks(page: str) -> list[Block]:
     """The text blocks of ``page`` in order: the path of containers around each, its text, and its link characters.
 
@@ -49,8 +93,9 @@ def page_blocks(page: str) -> list[Block]:
     that pages from one template agree. Menus, headers outside an article,
     footers, sidebars, notices, adverts, forms and comments are left out.
     """
-    blocks: list[Block] = []
+    found: list[tuple[Block, tuple[int, ...]]] = []
     stack: list[tuple[str, str]] = []  # open block elements: tag and generalised name
+    asides: list[tuple[int, int]] = []  # open elements that may be asides: size of the stack outside, and a number
     hidden: int | None = None  # size of the stack outside the outermost element that is left out
     words: list[str] = []
     linked, in_link, at = 0, False, 0
@@ -59,7 +104,8 @@ def page_blocks(page: str) -> list[Block]:
         nonlocal linked
         text = " ".join(html.unescape("".join(words)).split())
         if text and hidden is None:
-            blocks.append((tuple(name for tag, name in stack if tag != "p"), text, min(linked, len(text))))
+            path = tuple(name for tag, name in stack if tag != "p")
+            found.append(((path, text, min(linked, len(text))), tuple(number for _, number in asides)))
         words.clear()
         linked = 0
 
@@ -68,6 +114,8 @@ def page_blocks(page: str) -> list[Block]:
         del stack[to:]
         if hidden is not None and to <= hidden:
             hidden = None
+        while asides and to <= asides[-1][0]:
+            asides.pop()
 
     for m in _TOKEN.finditer(page):
         words.append(page[at : m.start()])
@@ -92,16 +140,17 @@ def page_blocks(page: str) -> list[Block]:
         if stack and stack[-1][0] == "p" or tag == "li" and stack and stack[-1][0] == "li":
             pop(len(stack) - 1)  # a new block ends an open paragraph; a new item ends the last
         names = " ".join(filter(None, (x for n in _NAMES.findall(m[4]) for x in n))).lower()
-        parts = set(re.split(r"[^a-z]+", names))
         first = re.sub(r"\d+", "", names.split()[0]) if names.split() else ""
         inside = any(t in ("article", "main") for t, _ in stack)
         if hidden is None and tag not in ("html", "body", "article", "main"):
-            if tag in _ASIDE or tag == "header" and not inside or parts & _ASIDE_WORDS and not (inside and tag == "header"):
+            if tag in _ASIDE or tag == "header" and not inside:
                 hidden = len(stack)
+            elif tag == "form" or tag != "header" and _named_aside(names):
+                asides.append((len(stack), m.start()))
         stack.append((tag, f"{tag}.{first}" if first else tag))
     words.append(page[at:])
     close()
-    return blocks
+    return _without_asides(found)
 
 
 def _whole_article(blocks: list[Block], part: tuple[str, ...]) -> tuple[str, ...]:

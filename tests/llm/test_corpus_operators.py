@@ -203,6 +203,16 @@ def test_main_text_holds_every_part_of_the_article(spark):
     assert got.text == f"{long.strip()}\n\n{short.strip()}"
 
 
+@pytest.mark.parametrize("wrapper", ["class='site has-sidebar'", "id=page class='no-comments'", "class='sidebar-left'"])
+def test_main_text_is_found_in_wrappers_named_after_asides(wrapper):
+    text = "Many words of the story. " * 4
+    aside = f"<div class=sidebar>Side</div><div id=comments><article class=comment-body>{text * 3}</article></div>"
+    for inner in (f"<article><p>{text}</article>", f"<h2>Title</h2><p>{text}", f"<main><p>{text}</main>"):
+        got = main_text(f"<body><p>Hello</p><div {wrapper}>{inner}{aside}</div>")
+        assert text.strip() in got and "Side" not in got and got.count(text.strip()) == 1, inner
+    assert main_text(f"<body><div {wrapper}><p>{text}</div>") == text.strip()
+
+
 def test_archives_give_back_every_page(spark):
     rows = [(i, f"http://h.org/{i}", "same" if i % 3 == 0 else f"page {i} é\r\n\r\n" * i) for i in range(1, 40)]
     rows += [(50, None, None), (51, "http://h.org/a b", ""), (None, "http://h.org/n", "same")]
