@@ -77,10 +77,11 @@ def _repeated_windows(docs: DataFrame, window: int, run: str) -> DataFrame:
     cuts = map_rows(docs, cut, "doc bigint, anchor bigint, whole bigint, start int, stop int, again boolean")
     anchor = Window.partitionBy("anchor")
     marked = (
-        cuts.withColumn("before", F.lag("whole").over(anchor.orderBy("whole", "doc", "start")))
+        cuts.withColumn("before", F.lag(F.struct("whole", "doc", "start")).over(anchor.orderBy("whole", "doc", "start")))
         .withColumn("open", F.min("whole").over(anchor) != F.max("whole").over(anchor))
-        .withColumn("again", F.col("again") | F.coalesce(F.col("before") == F.col("whole"), F.lit(False)))
-        .where("again or open")
+        .withColumn("again", F.col("again") | F.coalesce(F.col("before.whole") == F.col("whole"), F.lit(False)))
+        # A row that is there twice is no repeat of itself.
+        .where("(again or open) and not before <=> struct(whole, doc, start)")
         .select("doc", "start", "stop", "again")
     )
     marked = materialize(marked, f"{run}/fragments")
@@ -88,7 +89,7 @@ def _repeated_windows(docs: DataFrame, window: int, run: str) -> DataFrame:
     spans = marked.where("not again").groupBy("doc").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     windows = map_rows(docs.join(spans, "doc"), expand, "k1 bigint, k2 bigint, doc bigint, start int")
     earlier = Window.partitionBy("k1", "k2").orderBy("doc", "start")
-    again = windows.withColumn("place", F.row_number().over(earlier)).where("place > 1")
+    again = windows.withColumn("place", F.rank().over(earlier)).where("place > 1")
     return marked.where("again").select("doc", "start", "stop").union(
         again.select("doc", "start", (F.col("start") + 1).alias("stop"))
     )

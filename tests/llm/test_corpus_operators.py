@@ -116,6 +116,8 @@ def test_repeated_passages_go_except_the_first(docs):
     got = {r.doc_id: r.text for r in drop_repeated_passages(frame).collect()}
     got.pop(None)
     assert got == want
+    twice = drop_repeated_passages(frame.union(frame)).where("doc_id is not null").collect()
+    assert sorted((r.doc_id, r.text) for r in twice) == sorted([*want.items()] * 2)
 
 
 def test_benchmark_overlap_equals_a_plain_scan(spark, docs):
