@@ -13,7 +13,7 @@ from carestar.llm.html_extraction import extract_main_text
 from carestar.llm.line_dedup import drop_shared_lines
 from carestar.llm.near_dedup import near_duplicates
 from carestar.llm.packing import pack_documents
-from carestar.llm.quality import judge_quality, train_quality_model
+from carestar.llm.quality import judge_quality, train_label_models
 from carestar.llm.substring_dedup import drop_repeated_passages
 from carestar.llm.token_counts import count_tokens, zipf_scores
 from carestar.llm.url_filters import judge_urls
@@ -86,7 +86,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Text statistics of each document, and whether it is good enough to keep."""
     docs = _table(spark, folder, "documents")
-    return judge_quality(docs, train_quality_model(docs, _table(spark, folder, "labels")))
+    quality, toxicity = train_label_models(docs, _table(spark, folder, "labels"))
+    return judge_quality(docs, quality, toxicity=toxicity)
 
 
 def page_archives(spark: SparkSession, folder: str) -> DataFrame:

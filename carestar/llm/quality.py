@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -20,6 +20,8 @@ from carestar.llm.text import map_rows
 FEATURES = 1 << 16
 CACHED_WORDS = 300_000
 TRAINING_PARTS = 12
+#: Per label, the penalty on large weights and the most iterations. A few words make a long text toxic, so theirs must be large.
+LABELS = {"quality": (1e-3, 40), "toxic": (1e-6, 100)}
 _SYMBOLS = re.compile(rb"[#*$%&|<>]")
 _PAIR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -33,6 +35,10 @@ class QualityModel:
     slope: float
     shift: float
 
+    def probability(self, mean_weight: float) -> float:
+        margin = self.slope * (mean_weight + self.intercept) + self.shift
+        return float(1 / (1 + np.exp(-np.clip(margin, -500, 500))))
+
 
 @lru_cache(maxsize=CACHED_WORDS)
 def _word_features(word: bytes) -> list[int]:
@@ -48,7 +54,7 @@ class _WordWeights(dict):
     def __init__(self, weights: np.ndarray):
         self.weights, self.grams = weights.tolist(), {}
 
-    def __missing__(self, word: bytes) -> float:
+    def __missing__(self, word: bytes) -> complex:
         marked = f"<{word.decode()}>"
         total = self.weights[xxhash.xxh3_64_intdigest(word) % FEATURES]
         for i in range(len(marked) - 2):
@@ -83,50 +89,69 @@ def features(text: bytes) -> dict[int, float]:
     return {f: n / len(words) for f, n in found.items()}
 
 
-def train_quality_model(
+def train_label_models(
     docs: DataFrame,
     labels: DataFrame,
+    fits: Mapping[str, tuple[float, int]] = LABELS,
     sample_rows: int = 10_000,
     id_col: str = "doc_id",
     text_col: str = "text",
-    label_col: str = "quality",
-) -> QualityModel | None:
-    """Fit the model on ``sample_rows`` labelled documents at most, chosen by a hash of their ids.
+) -> list[QualityModel | None]:
+    """Fit a model for each label column of ``fits`` on ``sample_rows`` labelled documents at most, chosen by a hash of their ids.
 
     A fifth of them, which the weights never see, calibrates the probabilities.
-    None if the labels don't hold both classes in each part.
+    None for a label that doesn't have both classes in each part.
     """
+    known = [F.when(F.col(c).isin(0, 1), F.col(c).cast("double")).alias(f"label{i}") for i, c in enumerate(fits)]
+    names = [f"label{i}" for i in range(len(known))]
     chosen = (
-        labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull())
-        .select(F.col(id_col).alias("_id"), F.col(label_col).cast("double").alias("label"))
+        labels.where(F.col(id_col).isNotNull())
+        .select(F.col(id_col).alias("_id"), *known)
+        .where(F.coalesce(*names).isNotNull())
         .distinct()
-        .orderBy(F.xxhash64("_id"), "_id", "label")
+        .orderBy(F.xxhash64("_id"), "_id", *names)
         .limit(sample_rows)
     )
     vector = F.udf(lambda t: SparseVector(FEATURES, features(bytes(t))), VectorUDT())
     text = F.coalesce(F.col(text_col).cast("string"), F.lit("")).cast("binary")
     rows = (
         docs.join(F.broadcast(chosen), F.col(id_col) == F.col("_id"))
-        .select("_id", "label", text.alias("text"))
+        .select("_id", *names, text.alias("text"))
         .repartition(TRAINING_PARTS, "_id")
-        .select("_id", "label", vector("text").alias("features"))
+        .select("_id", *names, vector("text").alias("features"))
         .withColumn("held", F.pmod(F.xxhash64(F.lit(7), "_id"), F.lit(5)) == 0)
         .cache()
     )
     try:
-        classes = rows.groupBy("held").agg(F.countDistinct("label").alias("n")).where("n = 2").count()
-        if classes < 2:
-            return None
-        fitted = LogisticRegression(regParam=1e-3, maxIter=40, standardization=False).fit(rows.where("not held"))
-        margin = F.udf(lambda v: float(v[1]), "double")
-        scored = fitted.transform(rows.where("held")).select("label", margin("rawPrediction").alias("margin"))
-        to_vector = F.udf(lambda m: SparseVector(1, {0: m}), VectorUDT())
-        line = LogisticRegression(regParam=1e-3, maxIter=40).fit(scored.select("label", to_vector("margin").alias("features")))
+        return [_fit(rows.withColumn("label", F.col(n)).where("label is not null"), *how) for n, how in zip(names, fits.values())]
     finally:
         rows.unpersist()
+
+
+def _fit(rows: DataFrame, penalty: float, iterations: int) -> QualityModel | None:
+    classes = rows.groupBy("held").agg(F.countDistinct("label").alias("n")).where("n = 2").count()
+    if classes < 2:
+        return None
+    fitted = LogisticRegression(regParam=penalty, maxIter=iterations, standardization=False).fit(rows.where("not held"))
+    margin = F.udf(lambda v: float(v[1]), "double")
+    scored = fitted.transform(rows.where("held")).select("label", margin("rawPrediction").alias("margin"))
+    to_vector = F.udf(lambda m: SparseVector(1, {0: m}), VectorUDT())
+    line = LogisticRegression(regParam=1e-3, maxIter=40).fit(scored.select("label", to_vector("margin").alias("features")))
     return QualityModel(fitted.coefficients.toArray(), fitted.intercept, float(line.coefficients[0]), line.intercept)
 
 
+def train_quality_model(
+    docs: DataFrame,
+    labels: DataFrame,
+    sample_rows: int = 10_000,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    label_col: str = "quality",
+) -> QualityModel | None:
+    """The model of one label; see ``train_label_models``."""
+    return train_label_models(docs, labels, {label_col: LABELS["quality"]}, sample_rows, id_col, text_col)[0]
+
+
 def _counts(text: bytes, words: list[bytes]) -> tuple[int, int, int, int]:
     """Characters in words, symbols, repeated lines and words in repeated runs of five."""
     lines = Counter(line for line in text.split(b"\n") if line and not line.isspace())
@@ -142,14 +167,20 @@ def _counts(text: bytes, words: list[bytes]) -> tuple[int, int, int, int]:
 
 
 def judge_quality(
-    docs: DataFrame, model: QualityModel | None, threshold: float = 0.5, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    model: QualityModel | None,
+    threshold: float = 0.5,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    toxicity: QualityModel | None = None,
 ) -> DataFrame:
     """Per document: doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, kept, p_quality.
 
     ``base_failed``: under 10 words, or over a fifth of the words lie in runs
     of five words that occur twice or more. ``kept``: not base_failed, and the
-    model's calibrated probability of good quality reaches ``threshold``.
-    Without a model the rules alone decide and ``p_quality`` is null.
+    model's calibrated probability of good quality reaches ``threshold``, and
+    that of being toxic, by the model ``toxicity``, stays under a half. A model
+    that is None rejects nothing; without ``model``, ``p_quality`` is null.
 
     Null and empty texts have no words and fail. Null and repeated ids are
     judged like others. Other columns don't matter.
@@ -157,22 +188,25 @@ def judge_quality(
     state: dict = {}
 
     def judge(ids: list, texts: list) -> Iterator[tuple]:
-        if model is not None and not state:
-            state["known"] = _WordWeights(model.weights)
+        if not state:
+            # One sum gives both verdicts: quality in the real part, toxicity in the imaginary one.
+            quality, toxic = (np.zeros(FEATURES) if m is None else m.weights for m in (model, toxicity))
+            state["weights"] = quality + 1j * toxic
+            state["known"] = _WordWeights(state["weights"])
         for doc, text in zip(ids, texts):
             text = text or b""
             words = text.split()
             n = len(words)
             counts = _counts(text, words)
             failed = n < 10 or 100 * counts[3] > 20 * n
-            p = None
-            if model is not None and n:
+            p, clean = None, True
+            if n and (model is not None or toxicity is not None):
                 known = state["known"]
                 known.trim()
-                total = sum(map(known.__getitem__, words)) + model.weights[_pair_features(_hashes(words))].sum()
-                margin = model.slope * (total / n + model.intercept) + model.shift
-                p = float(1 / (1 + np.exp(-np.clip(margin, -500, 500))))
-            yield doc, n, *counts, failed, not failed and (p is None or p >= threshold), p
+                total = sum(map(known.__getitem__, words)) + state["weights"][_pair_features(_hashes(words))].sum()
+                p = None if model is None else model.probability(total.real / n)
+                clean = toxicity is None or toxicity.probability(total.imag / n) < 0.5
+            yield doc, n, *counts, failed, not failed and clean and (p is None or p >= threshold), p
 
     source = docs.select(F.col(id_col).cast("bigint"), F.col(text_col).cast("string").cast("binary"))
     return map_rows(

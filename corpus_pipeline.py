@@ -11,7 +11,7 @@ from carestar.llm.decontamination import benchmark_overlap
 from carestar.llm.line_dedup import drop_shared_lines
 from carestar.llm.near_dedup import near_duplicates
 from carestar.llm.packing import pack_documents
-from carestar.llm.quality import judge_quality, train_quality_model
+from carestar.llm.quality import judge_quality, train_label_models
 from carestar.session import materialize, new_run_dir
 
 
@@ -21,9 +21,9 @@ def _only(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leaves out documents that fail the text rules or that the quality model rejects."""
-    model = train_quality_model(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return _only(docs, judge_quality(docs, model))
+    """Leaves out documents that fail the text rules, and those that the models find poor or toxic."""
+    quality, toxicity = train_label_models(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    return _only(docs, judge_quality(docs, quality, toxicity=toxicity))
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

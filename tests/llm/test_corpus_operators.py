@@ -17,7 +17,7 @@ from carestar.llm.html_extraction import best_container, container_text, extract
 from carestar.llm.line_dedup import drop_shared_lines
 from carestar.llm.near_dedup import near_duplicates, shingle_hashes, similarity_sketch
 from carestar.llm.packing import pack_documents, packing_plan
-from carestar.llm.quality import judge_quality, train_quality_model
+from carestar.llm.quality import judge_quality, train_label_models, train_quality_model
 from carestar.llm.substring_dedup import drop_repeated_passages
 from carestar.llm.token_counts import PieceCounter, count_tokens
 from carestar.llm.url_filters import judge_urls
@@ -303,6 +303,25 @@ def test_quality_model_tells_held_out_documents_apart(spark):
     assert train_quality_model(docs, labels.where("quality = 1")) is None
 
 
+def test_toxic_documents_of_good_quality_go(spark):
+    rng = np.random.default_rng(4)
+    syllables = ["ka", "ro", "mi", "tes", "lu", "van"]
+    rows = []
+    for i in range(600):
+        words = ["".join(rng.choice(syllables, 2)) for _ in range(80)]
+        if i % 4 == 0:
+            words[10:60:20] = rng.choice(["zorp", "quibz", "fnord"], 3)  # invented insults
+        rows.append((i, " ".join(words), int(i % 7 > 0), int(i % 4 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, quality int, toxic int")
+    quality, toxicity = train_label_models(docs, docs.where("doc_id % 3 > 0"))
+    assert quality is not None
+    held = judge_quality(docs.where("doc_id % 3 = 0"), None, toxicity=toxicity).collect()
+    assert np.mean([not r.kept for r in held if r.doc_id % 4 == 0]) > 0.9
+    assert np.mean([r.kept for r in held if r.doc_id % 4]) > 0.95
+    both = judge_quality(docs.where("doc_id % 3 = 0"), quality, threshold=0, toxicity=toxicity).collect()
+    assert {r.doc_id: r.kept for r in both} == {r.doc_id: r.kept for r in held}
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], SCHEMA)
     pages = spark.createDataFrame([], "page_id bigint, url string, html string")
