@@ -4,95 +4,163 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 import xxhash
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carestar.llm.text import map_rows
+from carestar.session import materialize, new_run_dir
 
-FEATURES = 1 << 16
+FEATURES = 1 << 18
+RUN = 5  # characters
 CACHED_WORDS = 300_000
-TRAINING_PARTS = 12
-#: Per label, the penalty on large weights and the most iterations. A few words make a long text toxic, so theirs must be large.
-LABELS = {"quality": (1e-3, 40), "toxic": (1e-6, 100)}
+LONG_WORD = 100  # bytes; longer ones are not cached
 _SYMBOLS = re.compile(rb"[#*$%&|<>]")
 _PAIR = np.uint64(0x9E3779B97F4A7C15)
 
 
+@dataclass(frozen=True)
+class Fit:
+    """How to fit a label: the penalty on large weights, and the power of a text's feature number that divides their sum.
+
+    A text is poor as a whole, so its features are averaged out (0.5). A few
+    words make a long text toxic, so they must not be (0).
+    """
+
+    penalty: float
+    power: float
+    iterations: int = 60
+
+
+LABELS = {"quality": Fit(1e-4, 0.5), "toxic": Fit(1e-3, 0.0)}
+
+
 @dataclass(frozen=True)
 class QualityModel:
     """Weights per hashed feature, and the line that turns a margin into a calibrated log-odds."""
 
     weights: np.ndarray
-    intercept: float
+    power: float
     slope: float
     shift: float
 
-    def probability(self, mean_weight: float) -> float:
-        margin = self.slope * (mean_weight + self.intercept) + self.shift
+    def probability(self, total: float, n_features: int) -> float:
+        margin = self.slope * total / max(n_features, 1) ** self.power + self.shift
         return float(1 / (1 + np.exp(-np.clip(margin, -500, 500))))
 
 
-@lru_cache(maxsize=CACHED_WORDS)
 def _word_features(word: bytes) -> list[int]:
-    """The word and its runs of three characters, ends marked, as feature numbers."""
-    marked = f"<{word.decode()}>"
-    grams = [marked[i : i + 3].encode() for i in range(len(marked) - 2)]
-    return [xxhash.xxh3_64_intdigest(word) % FEATURES, *(xxhash.xxh3_64_intdigest(g, 1) % FEATURES for g in grams)]
+    """The word and its runs of five characters, ends marked, as feature numbers."""
+    marked = f"<{word.decode(errors='replace')}>"
+    runs = (marked[i : i + RUN].encode() for i in range(len(marked) - RUN + 1))
+    return [xxhash.xxh3_64_intdigest(word) % FEATURES, *(xxhash.xxh3_64_intdigest(r, 1) % FEATURES for r in runs)]
 
 
-class _WordWeights(dict):
-    """The sum of the weights of a word's features, worked out at first use."""
+def _pair_features(words: list[bytes]) -> np.ndarray:
+    """Each pair of neighbouring words once, as feature numbers."""
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    mixed = np.unique(hashes[:-1] * _PAIR + hashes[1:])
+    return ((mixed ^ (mixed >> np.uint64(31))) * _PAIR >> np.uint64(40)).astype(np.int64) % FEATURES
 
-    def __init__(self, weights: np.ndarray):
-        self.weights, self.grams = weights.tolist(), {}
 
-    def __missing__(self, word: bytes) -> complex:
-        marked = f"<{word.decode()}>"
-        total = self.weights[xxhash.xxh3_64_intdigest(word) % FEATURES]
-        for i in range(len(marked) - 2):
-            gram = marked[i : i + 3]
-            if gram not in self.grams:
-                self.grams[gram] = self.weights[xxhash.xxh3_64_intdigest(gram.encode(), 1) % FEATURES]
-            total += self.grams[gram]
-        self[word] = total
-        return total
+def features(text: bytes) -> np.ndarray:
+    """Feature numbers of a text: those of each different word, and of each different pair of neighbours."""
+    words = text.split()
+    singles = [f for w in set(words) for f in _word_features(w)]
+    return np.concatenate([np.array(singles, np.int64), _pair_features(words)]).astype(np.int32)
 
-    def trim(self) -> None:
-        """Start anew when full."""
-        for held in (self, self.grams):
-            if len(held) > CACHED_WORDS:
-                held.clear()
 
+class _WordScores(dict):
+    """For each word, the sum of its features' weights and their number, worked out at first use."""
 
-def _pair_features(hashes: np.ndarray) -> np.ndarray:
-    mixed = hashes[:-1] * _PAIR + hashes[1:]
-    return ((mixed ^ (mixed >> np.uint64(31))) * _PAIR >> np.uint64(48)).astype(np.int64) % FEATURES
+    def __init__(self, weights: np.ndarray):
+        self.weights = weights
+
+    def __missing__(self, word: bytes) -> tuple[complex, int]:
+        found = _word_features(word)
+        score = complex(self.weights[found].sum()), len(found)
+        if len(word) <= LONG_WORD:
+            if len(self) >= CACHED_WORDS:
+                self.clear()
+            self[word] = score
+        return score
+
+
+def _minimum(value_and_slope: Callable, start: np.ndarray, iterations: int, memory: int = 8) -> np.ndarray:
+    """Where a convex function is smallest, by the limited-memory quasi-Newton method (L-BFGS)."""
+    x, (value, slope) = start, value_and_slope(start)
+    past: list[tuple[np.ndarray, np.ndarray]] = []
+    for _ in range(iterations):
+        direction, factors = slope.copy(), []
+        for moved, bent in reversed(past):
+            factors.append(moved @ direction / (moved @ bent))
+            direction -= factors[-1] * bent
+        direction *= past[-1][0] @ past[-1][1] / (past[-1][1] @ past[-1][1]) if past else 1 / max(1.0, np.abs(slope).sum())
+        for (moved, bent), factor in zip(past, reversed(factors)):
+            direction += (factor - bent @ direction / (moved @ bent)) * moved
+        step = 1.0
+        while True:
+            there = x - step * direction
+            new_value, new_slope = value_and_slope(there)
+            if new_value <= value - 1e-4 * step * (slope @ direction):
+                break
+            step /= 2
+            if step < 1e-9:
+                return x
+        moved, bent, gain = there - x, new_slope - slope, value - new_value
+        if moved @ bent > 0:
+            past = [*past[1 - memory :], (moved, bent)]
+        x, value, slope = there, new_value, new_slope
+        if gain < 1e-7 * max(abs(value), 1e-3):
+            break
+    return x
+
+
+def _loss(margins: np.ndarray, signs: np.ndarray) -> tuple[float, np.ndarray]:
+    """Mean logistic loss and its slope in each margin."""
+    against = -signs * margins
+    return np.logaddexp(0, against).mean(), -signs / (1 + np.exp(-np.clip(against, -500, 500))) / len(signs)
+
+
+def _fit(texts: list[np.ndarray], labels: np.ndarray, held: np.ndarray, how: Fit) -> QualityModel | None:
+    """Fit weights on the texts not held out, then the line from margins to log-odds on those held out."""
+    if len(set(labels[held])) < 2 or len(set(labels[~held])) < 2:
+        return None
+    signs = np.where(labels == 1, 1.0, -1.0)
+    # Blocks keep the temporary arrays small.
+    seen = np.flatnonzero(~held)
+    blocks = [seen[i : i + 500] for i in range(0, len(seen), 500)]
+    sums = lambda weights, rows: np.array([weights[texts[r]].sum() / max(len(texts[r]), 1) ** how.power for r in rows])
 
+    def objective(x: np.ndarray) -> tuple[float, np.ndarray]:
+        value, pulls = _loss(np.concatenate([sums(x, b) for b in blocks]) + x[-1], signs[seen])
+        slope = np.append(how.penalty * x[:-1], pulls.sum())
+        for start, rows in zip(range(0, len(seen), 500), blocks):
+            sizes = np.array([len(texts[r]) for r in rows])
+            each = np.repeat(pulls[start : start + 500] / np.maximum(sizes, 1) ** how.power, sizes)
+            slope[:-1] += np.bincount(np.concatenate([texts[r] for r in rows]), each, FEATURES)
+        return value + how.penalty / 2 * (x[:-1] @ x[:-1]), slope
 
-def _hashes(words: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    weights = _minimum(objective, np.zeros(FEATURES + 1), how.iterations)
+    margins = sums(weights, np.flatnonzero(held)) + weights[-1]
 
+    def line(x: np.ndarray) -> tuple[float, np.ndarray]:
+        value, pulls = _loss(x[0] * margins + x[1], signs[held])
+        return value + 5e-4 * x[0] ** 2, np.array([pulls @ margins + 1e-3 * x[0], pulls.sum()])
 
-def features(text: bytes) -> dict[int, float]:
-    """Features of a text with their number per word."""
-    words = text.split()
-    found = Counter(f for w in words for f in _word_features(w))
-    found.update(_pair_features(_hashes(words)).tolist())
-    return {f: n / len(words) for f, n in found.items()}
+    slope, shift = _minimum(line, np.zeros(2), 100)
+    return QualityModel(weights[:-1], how.power, float(slope), float(slope * weights[-1] + shift))
 
 
 def train_label_models(
     docs: DataFrame,
     labels: DataFrame,
-    fits: Mapping[str, tuple[float, int]] = LABELS,
+    fits: Mapping[str, Fit] = LABELS,
     sample_rows: int = 10_000,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -100,44 +168,53 @@ def train_label_models(
     """Fit a model for each label column of ``fits`` on ``sample_rows`` labelled documents at most, chosen by a hash of their ids.
 
     A fifth of them, which the weights never see, calibrates the probabilities.
-    None for a label that doesn't have both classes in each part.
+    None for a label that doesn't have both classes in each part. Features are
+    worked out in parallel and written; one task then fits the models, as the
+    sample is bounded.
     """
-    known = [F.when(F.col(c).isin(0, 1), F.col(c).cast("double")).alias(f"label{i}") for i, c in enumerate(fits)]
-    names = [f"label{i}" for i in range(len(known))]
+    names = [f"label{i}" for i in range(len(fits))]
+    known = [F.when(F.col(c).isin(0, 1), F.col(c).cast("int")).alias(n) for c, n in zip(fits, names)]
     chosen = (
         labels.where(F.col(id_col).isNotNull())
-        .select(F.col(id_col).alias("_id"), *known)
+        .select(F.col(id_col).cast("bigint").alias("_id"), *known)
         .where(F.coalesce(*names).isNotNull())
         .distinct()
         .orderBy(F.xxhash64("_id"), "_id", *names)
         .limit(sample_rows)
     )
-    vector = F.udf(lambda t: SparseVector(FEATURES, features(bytes(t))), VectorUDT())
+    held = (F.pmod(F.xxhash64(F.lit(7), "_id"), F.lit(5)) == 0).alias("held")
     text = F.coalesce(F.col(text_col).cast("string"), F.lit("")).cast("binary")
-    rows = (
-        docs.join(F.broadcast(chosen), F.col(id_col) == F.col("_id"))
-        .select("_id", *names, text.alias("text"))
-        .repartition(TRAINING_PARTS, "_id")
-        .select("_id", *names, vector("text").alias("features"))
-        .withColumn("held", F.pmod(F.xxhash64(F.lit(7), "_id"), F.lit(5)) == 0)
-        .cache()
-    )
-    try:
-        return [_fit(rows.withColumn("label", F.col(n)).where("label is not null"), *how) for n, how in zip(names, fits.values())]
-    finally:
-        rows.unpersist()
+    rows = docs.join(F.broadcast(chosen), F.col(id_col).cast("bigint") == F.col("_id")).select("_id", held, F.array(*names), text)
 
+    def vectors(ids: list, held: list, values: list, texts: list) -> Iterator[tuple]:
+        for i, h, v, t in zip(ids, held, values, texts):
+            yield i, h, v, features(t).tobytes()
 
-def _fit(rows: DataFrame, penalty: float, iterations: int) -> QualityModel | None:
-    classes = rows.groupBy("held").agg(F.countDistinct("label").alias("n")).where("n = 2").count()
-    if classes < 2:
-        return None
-    fitted = LogisticRegression(regParam=penalty, maxIter=iterations, standardization=False).fit(rows.where("not held"))
-    margin = F.udf(lambda v: float(v[1]), "double")
-    scored = fitted.transform(rows.where("held")).select("label", margin("rawPrediction").alias("margin"))
-    to_vector = F.udf(lambda m: SparseVector(1, {0: m}), VectorUDT())
-    line = LogisticRegression(regParam=1e-3, maxIter=40).fit(scored.select("label", to_vector("margin").alias("features")))
-    return QualityModel(fitted.coefficients.toArray(), fitted.intercept, float(line.coefficients[0]), line.intercept)
+    written = materialize(
+        map_rows(rows, vectors, "id bigint, held boolean, labels array<int>, features binary"), new_run_dir(docs.sparkSession, "features")
+    )
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Sorted, so that the sum's rounding doesn't depend on how the rows were dealt.
+        sample = [row for b in batches for row in zip(*(c.to_pylist() for c in b.columns))]
+        sample.sort(key=lambda row: (row[0], row[3]))
+        texts = [np.frombuffer(row[3], np.int32) for row in sample]
+        for number, how in enumerate(fits.values()):
+            labelled = [k for k, row in enumerate(sample) if row[2][number] is not None]
+            values = np.array([sample[k][2][number] for k in labelled])
+            model = _fit([texts[k] for k in labelled], values, np.array([sample[k][1] for k in labelled], bool), how)
+            if model:
+                cells = number, model.weights.astype(np.float32).tobytes(), model.slope, model.shift
+                yield pa.RecordBatch.from_pydict(dict(zip(("label", "weights", "slope", "shift"), ([c] for c in cells))))
+
+    # One row per label: bounded.
+    found = {
+        r.label: r for r in written.coalesce(1).mapInArrow(fit, "label bigint, weights binary, slope double, shift double").collect()
+    }
+    return [
+        QualityModel(np.frombuffer(found[i].weights, np.float32), how.power, found[i].slope, found[i].shift) if i in found else None
+        for i, how in enumerate(fits.values())
+    ]
 
 
 def train_quality_model(
@@ -185,14 +262,14 @@ def judge_quality(
     Null and empty texts have no words and fail. Null and repeated ids are
     judged like others. Other columns don't matter.
     """
+    # One sum gives both verdicts: quality in the real part, toxicity in the imaginary one.
+    quality, toxic = (np.zeros(FEATURES, np.float32) if m is None else m.weights for m in (model, toxicity))
     state: dict = {}
 
     def judge(ids: list, texts: list) -> Iterator[tuple]:
         if not state:
-            # One sum gives both verdicts: quality in the real part, toxicity in the imaginary one.
-            quality, toxic = (np.zeros(FEATURES) if m is None else m.weights for m in (model, toxicity))
             state["weights"] = quality + 1j * toxic
-            state["known"] = _WordWeights(state["weights"])
+            state["known"] = _WordScores(state["weights"])
         for doc, text in zip(ids, texts):
             text = text or b""
             words = text.split()
@@ -201,11 +278,11 @@ def judge_quality(
             failed = n < 10 or 100 * counts[3] > 20 * n
             p, clean = None, True
             if n and (model is not None or toxicity is not None):
-                known = state["known"]
-                known.trim()
-                total = sum(map(known.__getitem__, words)) + state["weights"][_pair_features(_hashes(words))].sum()
-                p = None if model is None else model.probability(total.real / n)
-                clean = toxicity is None or toxicity.probability(total.imag / n) < 0.5
+                scores, sizes = zip(*map(state["known"].__getitem__, set(words)))
+                pairs = _pair_features(words)
+                total, size = sum(scores) + complex(state["weights"][pairs].sum()), sum(sizes) + len(pairs)
+                p = None if model is None else model.probability(total.real, size)
+                clean = toxicity is None or toxicity.probability(total.imag, size) < 0.5
             yield doc, n, *counts, failed, not failed and clean and (p is None or p >= threshold), p
 
     source = docs.select(F.col(id_col).cast("bigint"), F.col(text_col).cast("string").cast("binary"))
