@@ -26,7 +26,7 @@ _PAIR = np.uint64(0x9E3779B97F4A7C15)
 
 @dataclass(frozen=True)
 class Fit:
-    """How to fit a label: the penalty on large weights, and the power of a text's feature number that divides their sum.
+    """How to fit a label: the penalty on large weights, and the power of a text's different words that divides their sum.
 
     A text is poor as a whole, so its features are averaged out (0.5). A few
     words make a long text toxic, so they must not be (0).
@@ -49,8 +49,8 @@ class QualityModel:
     slope: float
     shift: float
 
-    def probability(self, total: float, n_features: int) -> float:
-        margin = self.slope * total / max(n_features, 1) ** self.power + self.shift
+    def probability(self, total: float, different_words: int) -> float:
+        margin = self.slope * total / different_words**self.power + self.shift
         return float(1 / (1 + np.exp(-np.clip(margin, -500, 500))))
 
 
@@ -68,27 +68,37 @@ def _pair_features(words: list[bytes]) -> np.ndarray:
     return ((mixed ^ (mixed >> np.uint64(31))) * _PAIR >> np.uint64(40)).astype(np.int64) % FEATURES
 
 
-def features(text: bytes) -> np.ndarray:
-    """Feature numbers of a text: those of each different word, and of each different pair of neighbours."""
+def features(text: bytes) -> tuple[int, np.ndarray]:
+    """How many different words a text has, and the feature numbers of each of them and of each different pair of neighbours."""
     words = text.split()
-    singles = [f for w in set(words) for f in _word_features(w)]
-    return np.concatenate([np.array(singles, np.int64), _pair_features(words)]).astype(np.int32)
+    different = set(words)
+    singles = [f for w in different for f in _word_features(w)]
+    return len(different), np.concatenate([np.array(singles, np.int64), _pair_features(words)]).astype(np.int32)
 
 
 class _WordScores(dict):
-    """For each word, the sum of its features' weights and their number, worked out at first use."""
+    """The sum of the weights of a word's features, worked out at first use."""
 
     def __init__(self, weights: np.ndarray):
-        self.weights = weights
-
-    def __missing__(self, word: bytes) -> tuple[complex, int]:
-        found = _word_features(word)
-        score = complex(self.weights[found].sum()), len(found)
+        self.weights, self.runs = weights.tolist(), {}
+
+    def __missing__(self, word: bytes) -> complex:
+        marked = f"<{word.decode(errors='replace')}>"
+        total = self.weights[xxhash.xxh3_64_intdigest(word) % FEATURES]
+        for i in range(len(marked) - RUN + 1):
+            run = marked[i : i + RUN]
+            if run not in self.runs:
+                self.runs[run] = self.weights[xxhash.xxh3_64_intdigest(run.encode(), 1) % FEATURES]
+            total += self.runs[run]
         if len(word) <= LONG_WORD:
-            if len(self) >= CACHED_WORDS:
-                self.clear()
-            self[word] = score
-        return score
+            self[word] = total
+        return total
+
+    def trim(self) -> None:
+        """Start anew when full."""
+        for held in (self, self.runs):
+            if len(held) > CACHED_WORDS:
+                held.clear()
 
 
 def _minimum(value_and_slope: Callable, start: np.ndarray, iterations: int, memory: int = 8) -> np.ndarray:
@@ -127,22 +137,21 @@ def _loss(margins: np.ndarray, signs: np.ndarray) -> tuple[float, np.ndarray]:
     return np.logaddexp(0, against).mean(), -signs / (1 + np.exp(-np.clip(against, -500, 500))) / len(signs)
 
 
-def _fit(texts: list[np.ndarray], labels: np.ndarray, held: np.ndarray, how: Fit) -> QualityModel | None:
-    """Fit weights on the texts not held out, then the line from margins to log-odds on those held out."""
+def _fit(texts: list[np.ndarray], scale: np.ndarray, labels: np.ndarray, held: np.ndarray, how: Fit) -> QualityModel | None:
+    """Fit weights on the texts not held out, whose sums ``scale`` divides, then the line from margins to log-odds on those held out."""
     if len(set(labels[held])) < 2 or len(set(labels[~held])) < 2:
         return None
     signs = np.where(labels == 1, 1.0, -1.0)
     # Blocks keep the temporary arrays small.
     seen = np.flatnonzero(~held)
     blocks = [seen[i : i + 500] for i in range(0, len(seen), 500)]
-    sums = lambda weights, rows: np.array([weights[texts[r]].sum() / max(len(texts[r]), 1) ** how.power for r in rows])
+    sums = lambda weights, rows: np.array([weights[texts[r]].sum() for r in rows]) / scale[rows]
 
     def objective(x: np.ndarray) -> tuple[float, np.ndarray]:
         value, pulls = _loss(np.concatenate([sums(x, b) for b in blocks]) + x[-1], signs[seen])
         slope = np.append(how.penalty * x[:-1], pulls.sum())
         for start, rows in zip(range(0, len(seen), 500), blocks):
-            sizes = np.array([len(texts[r]) for r in rows])
-            each = np.repeat(pulls[start : start + 500] / np.maximum(sizes, 1) ** how.power, sizes)
+            each = np.repeat(pulls[start : start + 500] / scale[rows], [len(texts[r]) for r in rows])
             slope[:-1] += np.bincount(np.concatenate([texts[r] for r in rows]), each, FEATURES)
         return value + how.penalty / 2 * (x[:-1] @ x[:-1]), slope
 
@@ -188,21 +197,23 @@ def train_label_models(
 
     def vectors(ids: list, held: list, values: list, texts: list) -> Iterator[tuple]:
         for i, h, v, t in zip(ids, held, values, texts):
-            yield i, h, v, features(t).tobytes()
+            size, found = features(t)
+            yield i, h, v, size, found.tobytes()
 
     written = materialize(
-        map_rows(rows, vectors, "id bigint, held boolean, labels array<int>, features binary"), new_run_dir(docs.sparkSession, "features")
+        map_rows(rows, vectors, "id bigint, held boolean, labels array<int>, size int, features binary"), new_run_dir(docs.sparkSession, "features")
     )
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Sorted, so that the sum's rounding doesn't depend on how the rows were dealt.
         sample = [row for b in batches for row in zip(*(c.to_pylist() for c in b.columns))]
-        sample.sort(key=lambda row: (row[0], row[3]))
-        texts = [np.frombuffer(row[3], np.int32) for row in sample]
+        sample.sort(key=lambda row: (row[0], row[4]))
+        texts = [np.frombuffer(row[4], np.int32) for row in sample]
+        sizes = np.maximum([row[3] for row in sample], 1)
         for number, how in enumerate(fits.values()):
             labelled = [k for k, row in enumerate(sample) if row[2][number] is not None]
             values = np.array([sample[k][2][number] for k in labelled])
-            model = _fit([texts[k] for k in labelled], values, np.array([sample[k][1] for k in labelled], bool), how)
+            model = _fit([texts[k] for k in labelled], sizes[labelled] ** how.power, values, np.array([sample[k][1] for k in labelled], bool), how)
             if model:
                 cells = number, model.weights.astype(np.float32).tobytes(), model.slope, model.shift
                 yield pa.RecordBatch.from_pydict(dict(zip(("label", "weights", "slope", "shift"), ([c] for c in cells))))
@@ -278,9 +289,10 @@ def judge_quality(
             failed = n < 10 or 100 * counts[3] > 20 * n
             p, clean = None, True
             if n and (model is not None or toxicity is not None):
-                scores, sizes = zip(*map(state["known"].__getitem__, set(words)))
-                pairs = _pair_features(words)
-                total, size = sum(scores) + complex(state["weights"][pairs].sum()), sum(sizes) + len(pairs)
+                state["known"].trim()
+                different = set(words)
+                size = len(different)
+                total = sum(map(state["known"].__getitem__, different)) + complex(state["weights"][_pair_features(words)].sum())
                 p = None if model is None else model.probability(total.real, size)
                 clean = toxicity is None or toxicity.probability(total.imag, size) < 0.5
             yield doc, n, *counts, failed, not failed and clean and (p is None or p >= threshold), p
