@@ -12,7 +12,9 @@ from carestar.llm.decontamination import benchmark_overlap
 from carestar.llm.html_extraction import extract_main_text
 from carestar.llm.line_dedup import drop_shared_lines
 from carestar.llm.near_dedup import near_duplicates
+from carestar.llm.neighbours import nearest_neighbours
 from carestar.llm.packing import pack_documents
+from carestar.llm.phrases import collocations
 from carestar.llm.quality import judge_quality, train_label_models
 from carestar.llm.substring_dedup import drop_repeated_passages
 from carestar.llm.token_counts import count_tokens, zipf_scores
@@ -106,3 +108,13 @@ def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every document's tokens in training sequences of 2048."""
     return pack_documents(_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one, to sample how well the embeddings group texts."""
+    return nearest_neighbours(_table(spark, folder, "embeddings"), F.col("id") % 50 == 0)
+
+
+def frequent_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Phrases of each language that are more than their words, to find boilerplate and terms."""
+    return collocations(_table(spark, folder, "documents"))
