@@ -2,17 +2,19 @@
 
 Each word starts a suffix, of which the first ``LONGEST`` words matter. Suffixes
 are dealt by range, so those that start alike lie together however many there
-are. Each task splits its own by a three-way quicksort over words: the part
-equal to the pivot is a phrase, its size the phrase's count, and parts too
-small to hold a frequent phrase are dropped. A phrase that crosses the border
-of two tasks is counted by both, and the counts are added up.
+are. Each group is split by a three-way quicksort over words: the part equal to
+the pivot is a phrase, its size the phrase's count, and parts too small to hold
+a frequent phrase are dropped. A phrase that crosses the border of two groups
+is counted in both, and the counts are added up.
 """
 
 from __future__ import annotations
 
 import string
+from bisect import bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -21,10 +23,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carestar.llm.text import map_rows
-from carestar.session import materialize, new_run_dir, shuffle_partitions
+from carestar.session import materialize, new_run_dir
 
 LONGEST = 5
-TASK_BYTES = 64 << 20
+GROUP_BYTES = 32 << 20
+MOST_GROUPS = 50_000
+SAMPLED_SUFFIXES = 200_000
 STOPS = ".,;:!?\n\v\f\r"
 _FOLD = bytes.maketrans((string.ascii_uppercase + STOPS).encode(), string.ascii_lowercase.encode() + b"." * len(STOPS))
 _GAP = [b"."] * (LONGEST - 1)
@@ -36,13 +40,43 @@ def suffixes(text: bytes) -> Iterator[bytes]:
     return (b" ".join(s) for s in zip(*(words[i:] for i in range(LONGEST))) if s[0] != b".")
 
 
-def _suffix_counts(langs: list, texts: list) -> Iterator[tuple]:
-    found: dict[str, Counter] = defaultdict(Counter)
-    for lang, text in zip(langs, texts):
-        found[lang].update(suffixes(text))
-    for lang, counts in found.items():
-        for suffix, n in counts.items():
-            yield lang, suffix, n
+def _borders(source: DataFrame, size: int) -> dict[str, list[bytes]]:
+    """For each language, the suffixes at which to cut its range into groups, from a sample of the texts' suffixes.
+
+    They only even out the groups; counts don't depend on them.
+    """
+    groups = min(MOST_GROUPS, LONGEST * size // GROUP_BYTES)
+    if groups < 2:
+        return {}
+
+    def thin(langs: list, texts: list) -> Iterator[tuple]:
+        for lang, text in zip(langs, texts):
+            yield from ((lang, s) for i, s in enumerate(suffixes(text)) if i % 16 == 0)
+
+    sample = source.sample(min(1.0, 16 * 6 * SAMPLED_SUFFIXES / size), seed=1)
+    found = defaultdict(list)
+    for lang, suffix in map_rows(sample, thin, "lang string, suffix binary").limit(2 * SAMPLED_SUFFIXES).collect():
+        found[lang].append(bytes(suffix))
+    step = max(1, sum(map(len, found.values())) // groups)
+    return {lang: sorted(set(sorted(some)[step::step])) for lang, some in found.items()}
+
+
+def _deal(borders: dict[str, list[bytes]]):
+    """Texts to the suffixes of each group: their words, all joined by spaces, and how often each occurs."""
+
+    def run(langs: list, texts: list) -> Iterator[tuple]:
+        found: dict[str, Counter] = defaultdict(Counter)
+        for lang, text in zip(langs, texts):
+            found[lang].update(suffixes(text))
+        for lang, counts in found.items():
+            each, times = np.array(list(counts), object), np.fromiter(counts.values(), np.int64, len(counts))
+            group = np.fromiter(map(bisect_right, repeat(borders.get(lang, [])), counts), np.int64, len(counts))
+            order = np.argsort(group, kind="stable")
+            starts = np.flatnonzero(np.diff(group[order], prepend=-1))
+            for rows in np.split(order, starts[1:]) if len(order) else ():
+                yield lang, int(group[rows[0]]), b" ".join(each[rows]), times[rows].tobytes()
+
+    return run
 
 
 def frequent_prefixes(words: np.ndarray, weights: np.ndarray, minimum: int, stop: int) -> Iterator[tuple[int, int, int]]:
@@ -66,40 +100,28 @@ def frequent_prefixes(words: np.ndarray, weights: np.ndarray, minimum: int, stop
         open_ += [(rows[column < pivot], depth), (rows[column > pivot], depth)]
 
 
-def _phrase_counts(minimum: int):
-    """Counts of a task's phrases: the frequent ones, all that its first or last suffix starts with, and of all words ('')."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [b for b in batches if b.num_rows]
-        if not held:
-            return
-        table = pa.Table.from_batches(held)
-        langs = table["lang"].combine_chunks().dictionary_encode()
-        texts = table["suffix"].combine_chunks()
-        weights = table["n"].to_numpy()
-        split = pc.split_pattern(texts.cast(pa.string()), " ").flatten().dictionary_encode()
-        words = split.indices.to_numpy().reshape(-1, LONGEST)
-        stop = pc.index(split.dictionary, ".").as_py()
-        order = pc.sort_indices(pa.table({"l": table["lang"].combine_chunks(), "s": texts}), sort_keys=[("l", "ascending"), ("s", "ascending")])
-        borders = [order[0].as_py(), order[-1].as_py()]
-        out = []
-        for number, lang in enumerate(langs.dictionary.to_pylist()):
-            mine = np.flatnonzero(langs.indices.to_numpy() == number)
-            own, times = words[mine], weights[mine]
-            phrase = lambda row, length: " ".join(texts[int(mine[row])].as_py().decode().split(" ")[:length])
-            counts = {phrase(row, length): n for row, length, n in frequent_prefixes(own, times, minimum, stop)}
-            for row in np.flatnonzero(np.isin(mine, borders)):
-                same = np.ones(len(own), bool)
-                for depth in range(LONGEST):
-                    if own[row, depth] == stop:
-                        break
-                    same &= own[:, depth] == own[row, depth]
-                    counts[phrase(row, depth + 1)] = int(times[same].sum())
-            out += [(lang, "", 0, int(times.sum())), *((lang, p, p.count(" ") + 1, n) for p, n in counts.items())]
-        columns = zip(("lang", "phrase", "size", "n"), zip(*out))
-        yield pa.RecordBatch.from_pydict({k: pa.array(v) for k, v in columns}).cast(
-            pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("size", pa.int32()), ("n", pa.int64())])
-        )
+def _phrase_counts(minimum: int, borders: dict[str, list[bytes]]):
+    """Counts of a group's phrases: the frequent ones, all that its borders start with, and of all words ('')."""
+
+    def run(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        lang, group = (k.as_py() for k in key)
+        weights = np.frombuffer(b"".join(table["times"].to_pylist()), np.int64)
+        coded = pc.split_pattern(table["suffixes"].cast(pa.string()), " ").combine_chunks().flatten().dictionary_encode()
+        words = coded.indices.to_numpy().reshape(-1, LONGEST)
+        number = lambda word: pc.index(coded.dictionary, word).as_py()
+        phrase = lambda codes: " ".join(coded.dictionary[int(c)].as_py() for c in codes)
+        counts = {phrase(words[row, :size]): n for row, size, n in frequent_prefixes(words, weights, minimum, number("."))}
+        cuts = borders.get(lang, [])
+        for border in cuts[max(group - 1, 0) : group + 1]:
+            start, same = border.decode().split(" "), np.ones(len(words), bool)
+            for depth, word in enumerate(start):
+                if word == ".":
+                    break
+                same &= words[:, depth] == number(word)
+                counts[" ".join(start[: depth + 1])] = int(weights[same].sum())
+        out = [(lang, "", 0, int(weights.sum())), *((lang, p, p.count(" ") + 1, n) for p, n in counts.items())]
+        types = {"lang": pa.string(), "phrase": pa.string(), "size": pa.int32(), "n": pa.int64()}
+        return pa.table({k: pa.array(c, t) for (k, t), c in zip(types.items(), zip(*out))})
 
     return run
 
@@ -113,11 +135,11 @@ def count_phrases(docs: DataFrame, minimum: int = 100, text_col: str = "text", l
     """
     source = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")), F.coalesce(F.col(text_col).cast("string"), F.lit("")).cast("binary").alias("text"))
     size = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    tasks = max(shuffle_partitions(docs.sparkSession), LONGEST * size // TASK_BYTES)
+    borders = _borders(source, size)
     return (
-        map_rows(source, _suffix_counts, "lang string, suffix binary, n bigint")
-        .repartitionByRange(tasks, "lang", "suffix")
-        .mapInArrow(_phrase_counts(minimum), "lang string, phrase string, size int, n bigint")
+        map_rows(source, _deal(borders), "lang string, part bigint, suffixes binary, times binary")
+        .groupBy("lang", "part")
+        .applyInArrow(_phrase_counts(minimum, borders), "lang string, phrase string, size int, n bigint")
         .groupBy("lang", "phrase", "size")
         .agg(F.sum("n").alias("n"))
         .where((F.col("n") >= minimum) | (F.col("size") == 0))

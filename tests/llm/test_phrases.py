@@ -41,7 +41,7 @@ def test_collocations_equal_counts_of_all_phrases(spark, monkeypatch):
     want = brute_force(rows, 12, 50)
     assert len(want) > 100
     assert sorted(map(tuple, phrases.collocations(table, 12, 50).collect())) == want
-    monkeypatch.setattr(phrases, "TASK_BYTES", 5000)  # phrases that cross many tasks
+    monkeypatch.setattr(phrases, "GROUP_BYTES", 5000)  # phrases that cross many groups
     assert sorted(map(tuple, phrases.collocations(table, 12, 50).collect())) == want
     assert phrases.collocations(table.limit(0)).count() == 0
 
