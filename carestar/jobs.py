@@ -3,7 +3,9 @@
 The folder holds ``admission_records.parquet``, ``billing_reimport.parquet``
 and ``payer_registry.parquet``. The model is built once per session and
 folder (see :func:`carestar.plans.model.model_store`) and reused by every
-report. Jobs that publish tables write them under the session's shared
+report. Given a folder with a published model instead
+(:class:`carestar.plans.catalogue.ModelCatalogue`), reports on patients and
+admissions read its newest version. Jobs that publish tables write them under the session's shared
 scratch folder (``spark.checkpoint.dir``).
 """
 
@@ -12,6 +14,7 @@ from __future__ import annotations
 import hashlib
 import os
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,23 +23,30 @@ from carestar import schemas
 from carestar.operators import (
     analytics,
     audits,
+    case_mix,
     cleaning,
     coding,
+    completion,
+    cube,
+    deidentified,
     keys,
     learning,
     normalize,
     reports,
     significance,
     sketches,
+    visits,
 )
 from carestar.plans import model as model_plan
 from carestar.plans import refresh
+from carestar.plans.catalogue import ModelCatalogue, PublishedStore, published_store
 from carestar.session import materialize, shared_dir
 from carestar.sources import landed
 
 
-def _store(spark: SparkSession, data_dir: str) -> model_plan.ModelStore:
-    return model_plan.model_store(spark, data_dir)
+def _store(spark: SparkSession, data_dir: str) -> model_plan.ModelStore | PublishedStore:
+    """The tables behind the reports: those published in ``data_dir``, if it is a catalogue, else built from its landed ones."""
+    return published_store(spark, data_dir) or model_plan.model_store(spark, data_dir)
 
 
 def _out(store: model_plan.ModelStore, name: str) -> str:
@@ -91,12 +101,33 @@ def published_root(spark: SparkSession, data_dir: str) -> str:
 def full_refresh_run(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Rebuild everything from the landed tables and publish it in place of the run before.
 
-    Later sessions read it with :func:`carestar.plans.model.published_model`.
+    Later sessions run reports over that folder, or read it with :class:`carestar.plans.catalogue.ModelCatalogue`.
     """
     store = _store(spark, data_dir)
     return refresh.full_refresh(store.raw, store.billing, root or published_root(spark, data_dir))
 
 
+def publish_model_versions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Publish the records landed before 2024, then a reset of the patients, then all records; count what each version holds.
+
+    The versions stay in ``root``; each call adds three.
+    """
+    store = _store(spark, data_dir)
+    catalogue = ModelCatalogue(spark, root or published_root(spark, data_dir) + "-versions")
+    before_2024 = F.unix_micros("landed_at") < 1_704_067_200_000_000
+    published = [
+        catalogue.publish(model_plan.build_model(store.records.where(before_2024)).tables()),
+        catalogue.reset("patient"),
+        catalogue.load(store.records),
+    ]
+    counts = [
+        rows.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(i).alias("version"), F.lit(name).alias("table_name"), "row_count")
+        for i, version in enumerate(published, 1)
+        for name, rows in catalogue.read(version).tables().items()
+    ]
+    return reduce(DataFrame.unionByName, counts)
+
+
 def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense ids 1..n for the distinct hospital names."""
     store = _store(spark, data_dir)
@@ -191,8 +222,8 @@ def dedupe_billing_import(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_billing(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = _store(spark, data_dir)
     """Admissions with bills from the de-duplicated re-import, written as a new snapshot."""
+    store = _store(spark, data_dir)
     billed = store.billed.select(*schemas.ADMISSION_NATURAL_KEY, "billing_amount")
     return materialize(billed, _out(store, "admission_backfilled"))
 
@@ -334,9 +365,37 @@ def condition_test_result_crosstab(spark: SparkSession, data_dir: str) -> DataFr
     return reports.condition_test_result_crosstab(_store(spark, data_dir).admissions)
 
 
+def admission_metrics_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cube.admission_metrics_cube(_store(spark, data_dir).billed)
+
+
+def hospital_case_mix_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    return case_mix.hospital_case_mix_comparison(_store(spark, data_dir).billed)
+
+
+def billing_completion_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
+    return completion.billing_completion_triangle(_store(spark, data_dir).records)
+
+
 # -------------------------------------------------------- record analytics
 
 
+def build_person_visit_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the visits with all record columns, and a table of their persons; return how visits follow each other."""
+    store = _store(spark, data_dir)
+    written = materialize(visits.build_person_visit_fact(store.records), _out(store, "person_visits"))
+    materialize(visits.persons_of_visits(written), _out(store, "persons"))
+    return written.select("record_id", "person_id", "entries", "visit_number", "days_since_discharge")
+
+
+def deidentified_admission_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the extract and a report of how many records it holds back; return the extract."""
+    store = _store(spark, data_dir)
+    extract, held_back = deidentified.deidentified_admissions(store.records)
+    materialize(held_back, _out(store, "held_back_records"))
+    return materialize(extract, _out(store, "deidentified_admissions"))
+
+
 def readmissions_within_30_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.readmissions_within_30_days(_store(spark, data_dir).records)
 
@@ -403,6 +462,12 @@ def emergency_rate_significance(spark: SparkSession, data_dir: str) -> DataFrame
     return significance.emergency_rate_significance(coding.standardize_codes(_store(spark, data_dir).records))
 
 
+def uniformity_claim_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether gender, billing errors, stays and bills differ between groups beyond chance."""
+    store = _store(spark, data_dir)
+    return significance.uniformity_claim_tests(coding.standardize_codes(store.records), cleaning.dedupe_billing_import(store.billing))
+
+
 def payer_registry_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payer names that differ from a registered one only in case or spacing."""
     store = _store(spark, data_dir)

@@ -44,20 +44,24 @@ def build_provider_dim(records: DataFrame) -> DataFrame:
     return _name_dim(records, "insurance_provider", "provider_name")
 
 
-def upsert_provider_dim(existing: DataFrame, records: DataFrame) -> DataFrame:
-    """Existing payers unchanged, plus unseen record payer names numbered after the largest id.
+def new_names(existing: DataFrame, records: DataFrame, source: str, name_col: str) -> DataFrame:
+    """Names of a record column that a table of names lacks, numbered after its largest id.
 
-    Names already present (compared exactly) are skipped, as are repeats
-    within the records; running it again on its own output adds nothing.
+    Names are compared exactly, and repeats within the records count once.
     """
-    new_names = distinct_names(records, "insurance_provider", "provider_name").join(
-        existing.select("provider_name"), "provider_name", "left_anti"
-    )
-    # A single scalar from a small table.
+    names = distinct_names(records, source, name_col).join(existing.select(name_col), name_col, "left_anti")
+    # A single scalar.
     top = existing.agg(F.max("id")).first()[0]
-    start = (int(top) if top is not None else 0) + 1
-    added = assign_surrogate_keys(new_names, ["provider_name"], start=start)
-    return existing.select("id", "provider_name").unionByName(added.select("id", "provider_name"))
+    return assign_surrogate_keys(names, [name_col], start=int(top or 0) + 1).select("id", name_col)
+
+
+def upsert_provider_dim(existing: DataFrame, records: DataFrame) -> DataFrame:
+    """Existing payers unchanged, plus the payers of the records that they lack.
+
+    Running it again on its own output adds nothing.
+    """
+    added = new_names(existing, records, "insurance_provider", "provider_name")
+    return existing.select("id", "provider_name").unionByName(added)
 
 
 def build_patient_dim(records: DataFrame) -> DataFrame:

@@ -7,10 +7,8 @@ re-running the normalization.
 
 from __future__ import annotations
 
-import json
 import os
 import threading
-import time
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -20,7 +18,7 @@ from pyspark.sql import functions as F
 from carestar import schemas
 from carestar.operators import cleaning, normalize
 from carestar.operators.audits import unpivot_counts
-from carestar.session import file_versions, list_names, materialize, new_run_dir, read_text, write_text_atomically
+from carestar.session import file_versions, materialize, new_run_dir
 from carestar.sources import landed
 
 MODEL_TABLES = ["hospital", "doctors", "insurance_provider", "patient", "admission"]
@@ -70,7 +68,7 @@ def build_model(records: DataFrame, scratch: str | None = None) -> StarModel:
 
 KEY_RULE_PREFIXES = ("pk:", "unique:", "fk:")
 
-_FOREIGN_KEYS = {
+FOREIGN_KEYS = {
     "patient_id": "patient",
     "hospital_id": "hospital",
     "doctor_id": "doctors",
@@ -124,7 +122,7 @@ def validate_constraints(model: StarModel) -> DataFrame:
             counts = unpivot_counts(df, checks, "rule", "violations")
             parts.append(counts.select(F.lit(name).alias("table_name"), "rule", "violations"))
     admission = tables["admission"]
-    for fk, target in _FOREIGN_KEYS.items():
+    for fk, target in FOREIGN_KEYS.items():
         used = admission.where(F.col(fk).isNotNull()).groupBy(fk).agg(F.count(F.lit(1)).alias("n"))
         dangling = used.join(tables[target].select(F.col("id").alias(fk)), fk, "left_anti")
         parts.append(_rows("admission", f"fk:{fk}", dangling.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("v"))))
@@ -171,32 +169,6 @@ def admissions_joined(model: StarModel) -> DataFrame:
     return named.join(p, "patient_id")
 
 
-def publish(spark: SparkSession, root: str, run_dir: str) -> None:
-    """Make a finished run folder the current one by adding a new marker under ``root/_published``."""
-    marker = f"{time.time_ns():020d}-{os.path.basename(run_dir)}.json"
-    write_text_atomically(
-        spark, os.path.join(root, "_published", marker), json.dumps({"run": os.path.basename(run_dir)})
-    )
-
-
-def current_run(spark: SparkSession, root: str) -> str | None:
-    """The run folder readers should use (the latest marker), or None before the first run."""
-    markers = sorted(m for m in list_names(spark, os.path.join(root, "_published")) if m.endswith(".json"))
-    if not markers:
-        return None
-    text = read_text(spark, os.path.join(root, "_published", markers[-1]))
-    return os.path.join(root, json.loads(text)["run"])
-
-
-def published_model(spark: SparkSession, root: str) -> StarModel | None:
-    """The tables of the newest published run, or None before the first."""
-    run = current_run(spark, root)
-    if run is None:
-        return None
-    read = lambda name: spark.read.schema(schemas.MODEL_SCHEMAS[name]).parquet(os.path.join(run, "tables", name))
-    return StarModel(**{name: read(name) for name in MODEL_TABLES})
-
-
 # --------------------------------------------------------- per-input reuse
 
 
@@ -304,7 +276,7 @@ VALIDATE_CONSTRAINTS_SQL = normalize.MODEL_CTES + "\nUNION ALL ".join(
         "SELECT 'doctors', 'not_null:doctor_name', CAST(0 AS BIGINT)",
         "SELECT 'insurance_provider', 'not_null:provider_name', CAST(0 AS BIGINT)",
     ]
-    + [f"SELECT 'admission', 'fk:{fk}', CAST(0 AS BIGINT)" for fk in _FOREIGN_KEYS]
+    + [f"SELECT 'admission', 'fk:{fk}', CAST(0 AS BIGINT)" for fk in FOREIGN_KEYS]
     + [
         f"SELECT '{t}', 'max_len:{c}', CAST(count(*) FILTER (WHERE length({c}) > {n}) AS BIGINT) FROM {src}"
         for t, c, n, src in _LENGTH_RULES

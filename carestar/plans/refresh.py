@@ -9,8 +9,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carestar.operators import analytics, audits, cleaning, normalize, reports
+from carestar.operators import analytics, audits, case_mix, cleaning, coding, completion, cube, normalize, reports, significance
 from carestar.plans import model as model_plan
+from carestar.plans.catalogue import ModelCatalogue
 from carestar.session import materialize
 from carestar.sources import landed
 
@@ -56,6 +57,24 @@ REFRESH_REPORTS = {
     "late_arrival_report": (audits.late_arrival_report, "records"),
     "billing_outliers_by_condition": (audits.billing_outliers_by_condition, "records"),
     "length_of_stay_outliers": (audits.length_of_stay_outliers, "records"),
+    "readmissions_within_30_days": (analytics.readmissions_within_30_days, "records"),
+    "room_overlap_conflicts": (analytics.room_overlap_conflicts, "records"),
+    "billing_completion_triangle": (completion.billing_completion_triangle, "records"),
+    "admission_metrics_cube": (cube.admission_metrics_cube, "admissions"),
+    "hospital_case_mix_comparison": (case_mix.hospital_case_mix_comparison, "admissions"),
+    "emergency_rate_significance": (significance.emergency_rate_significance, "coded"),
+    "column_profile": (audits.column_profile, "delivered"),
+    "content_duplicate_records": (audits.content_duplicate_records, "delivered"),
+    "repeat_delivery_audit": (audits.repeat_delivery_audit, "landed"),
+}
+
+# Reports that compare several inputs.
+REFRESH_COMPARISONS = {
+    "row_counts": (audits.row_counts, ("landed", "records", "tables")),
+    "reconcile_distinct_providers": (audits.reconcile_distinct_providers, ("admissions", "records")),
+    "reconcile_billing_totals": (audits.reconcile_billing_totals, ("admissions", "records")),
+    "fanout_audit": (audits.fanout_audit, ("records", "delivered_patient")),
+    "uniformity_claim_tests": (significance.uniformity_claim_tests, ("coded", "staged")),
 }
 
 
@@ -63,7 +82,7 @@ def full_refresh(raw: DataFrame, billing: DataFrame, root: str) -> DataFrame:
     """Load, normalize, clean names, backfill bills, validate, write the reports, publish.
 
     Everything goes to a new run folder, which is published (see
-    :func:`carestar.plans.model.current_run`) only after every table and
+    :class:`carestar.plans.catalogue.ModelCatalogue`) only after every table and
     report is written, so readers never see two runs mixed. A key violation
     fails the run before any report is written or anything published.
     Returns the row count of each model table as written.
@@ -85,12 +104,20 @@ def full_refresh(raw: DataFrame, billing: DataFrame, root: str) -> DataFrame:
     inputs = {
         "admissions": materialize(model_plan.admissions_joined(final), os.path.join(run_dir, "work", "admissions")),
         "patient": final.patient,
+        "delivered_patient": built.patient,
+        "tables": final.tables(),
         "records": records,
+        "coded": coding.standardize_codes(records),
+        "staged": staged,
+        "landed": raw,
+        "delivered": landed.distinct_raw_records(raw),
     }
-    for name, (fn, source) in REFRESH_REPORTS.items():
-        fn(inputs[source]).write.parquet(os.path.join(run_dir, "reports", name))
+    every = {name: (fn, (source,)) for name, (fn, source) in REFRESH_REPORTS.items()} | REFRESH_COMPARISONS
+    for name, (fn, sources) in every.items():
+        fn(*[inputs[s] for s in sources]).write.parquet(os.path.join(run_dir, "reports", name))
 
-    model_plan.publish(raw.sparkSession, root, run_dir)
+    run = os.path.basename(run_dir)
+    ModelCatalogue(raw.sparkSession, root).commit({name: f"{run}/tables/{name}" for name in model_plan.MODEL_TABLES}, run)
     counts = [
         df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count"

@@ -11,19 +11,21 @@ from pyspark.sql import functions as F
 from carestar import jobs
 from carestar.operators import cleaning
 from carestar.operators.coding import STANDARDIZE_CODED_VALUES_SQL, standardize_codes
-from carestar.plans.model import ConstraintViolation, current_run, model_store, published_model
+from carestar.plans.catalogue import ModelCatalogue
+from carestar.plans.model import ConstraintViolation, model_store
 
 
 def test_a_run_replaces_the_one_before_unless_keys_are_broken(spark, small_dir, monkeypatch):
     root = tempfile.mkdtemp(prefix="published-")
-    assert published_model(spark, root) is None
+    catalogue = ModelCatalogue(spark, root)
+    assert catalogue.read() is None
     counts = {r.table_name: r.row_count for r in jobs.full_refresh_run(spark, small_dir, root).collect()}
-    first = current_run(spark, root)
-    assert {name: t.count() for name, t in published_model(spark, root).tables().items()} == counts
+    first = catalogue.entry()
+    assert {name: t.count() for name, t in catalogue.read().tables().items()} == counts
     monkeypatch.setattr(cleaning, "clean_patient_names", lambda patient: patient.union(patient))
     with pytest.raises(ConstraintViolation, match="patient.pk:id"):
         jobs.full_refresh_run(spark, small_dir, root)
-    assert current_run(spark, root) == first
+    assert catalogue.entry() == first and catalogue.versions() == [1]
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
