@@ -1,6 +1,7 @@
 """Incremental loading of newly landed records into the star schema.
 
-Batches are cut by landed_at. Every table is append-only: batch ``n`` writes
+Batches are cut by landed_at; a record that arrives after its batch is taken
+by the next one. Every table is append-only: batch ``n`` writes
 its new rows to ``tables/<name>/batch=n`` (overwriting only that folder, so a
 replay after a crash is harmless) and then commits ``_commits/<n>.json``
 holding the high-water mark. Readers see only committed batches. A restart
@@ -25,7 +26,6 @@ from pyspark.sql import types as T
 from carestar import schemas
 from carestar.operators import normalize
 from carestar.operators.normalize import MODEL_CTES
-from carestar.operators.keys import assign_surrogate_keys
 from carestar.session import list_names, path_exists, read_text, write_text_atomically
 from carestar.sources import landed
 
@@ -100,26 +100,24 @@ class IncrementalAdmissionLoader:
 
     # ------------------------------------------------------------ loading
 
+    def unseen(self, raw: DataFrame, upper: int) -> DataFrame:
+        """Landed rows up to ``upper`` whose record is not loaded yet, however early they landed."""
+        loaded = self.table("records", T.StructType(list(schemas.RECORDS.fields))).select("record_id")
+        return raw.where(F.unix_micros("landed_at") <= F.lit(upper)).join(loaded, "record_id", "left_anti")
+
     def load_batch(self, raw: DataFrame, upper: int) -> Commit:
-        """Load records with high_water < landed_at <= ``upper`` as the next batch."""
+        """Load all records landed up to ``upper`` that no batch has loaded as the next one."""
         last = self.last_commit()
         n = last.batch + 1
-        landed_us = F.unix_micros("landed_at")
-        window = landed_us <= F.lit(upper)
-        if last.high_water is not None:
-            window = window & (landed_us > F.lit(last.high_water))
         old = self._tables()
-        unseen = landed.ingest_records(raw.where(window)).join(old["records"].select("record_id"), "record_id", "left_anti")
-        self._write(unseen, "records", n)
+        self._write(landed.ingest_records(self.unseen(raw, upper)), "records", n)
         fresh = self.spark.read.schema(schemas.RECORDS).parquet(self._path("records", n))
 
         dims = {}
         for table, source, name_col in _DIMS:
-            existing = old[table]
-            names = normalize.distinct_names(fresh, source, name_col).join(existing.select(name_col), name_col, "left_anti")
-            added = assign_surrogate_keys(names, [name_col], start=self._next_id(existing)).select("id", name_col)
+            added = normalize.new_names(old[table], fresh, source, name_col)
             self._write(added, table, n)
-            dims[table] = existing.unionByName(added)
+            dims[table] = old[table].unionByName(added)
 
         new_patients = normalize.build_patient_dim(fresh)
         self._write(new_patients, "patient", n)
@@ -134,7 +132,7 @@ class IncrementalAdmissionLoader:
         admissions = normalize.number_admissions(keyed, start=self._next_id(old["admission"]))
         self._write(admissions, "admission", n)
 
-        commit = Commit(n, upper)
+        commit = Commit(n, max(upper, last.high_water or upper))
         self._commit(commit)
         return commit
 
@@ -142,12 +140,13 @@ class IncrementalAdmissionLoader:
         df.write.mode("overwrite").parquet(self._path(name, batch))
 
     def run(self, raw: DataFrame, boundaries: list[int]) -> Commit:
-        """Load every batch whose upper bound lies beyond the committed high-water mark."""
+        """Load every batch whose upper bound lies beyond the committed high-water mark, then records that came late."""
         commit = self.last_commit()
         for upper in boundaries:
-            if commit.high_water is not None and upper <= commit.high_water:
-                continue
-            commit = self.load_batch(raw, upper)
+            if commit.high_water is None or upper > commit.high_water:
+                commit = self.load_batch(raw, upper)
+        if boundaries and not self.unseen(raw, boundaries[-1]).isEmpty():
+            commit = self.load_batch(raw, boundaries[-1])
         return commit
 
     def admissions_natural(self) -> DataFrame:
@@ -161,12 +160,12 @@ def landed_at_boundaries(raw: DataFrame, batches: int) -> list[int]:
     """Upper landed_at bounds (epoch microseconds) of ``batches`` roughly equal batches.
 
     Cut points come from an approximate quantile summary; the last bound is
-    the largest landed_at, so every record falls in some batch.
+    the largest landed_at, so every record falls in some batch. No records, no bounds.
     """
     micros = raw.select(F.unix_micros("landed_at").cast("double").alias("t"))
     cuts = micros.approxQuantile("t", [i / batches for i in range(1, batches)], 0.001) if batches > 1 else []
     top = raw.agg(F.max(F.unix_micros("landed_at"))).first()[0]
-    return sorted({int(c) for c in cuts if c < top} | {int(top)})
+    return [] if top is None else sorted({int(c) for c in cuts if c < top} | {int(top)})
 
 
 # The final admissions stated over all records at once.

@@ -52,13 +52,13 @@ def billing_reimport_merge(spark: SparkSession, data_dir: str, root: str | None
     return billing.bills_per_patient(table)
 
 
-def incremental_admission_load(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
-    """Load the records in landed_at batches, stopping and resuming half-way; return the admissions."""
-    root = new_run_dir(spark, "incremental")
+def incremental_admission_load(spark: SparkSession, data_dir: str, root: str | None = None, batches: int = 4) -> DataFrame:
+    """Load the records in landed_at batches and return the admissions so far.
+
+    A later call with the same ``root``, in any session, goes on after the last
+    committed batch and also takes records that landed late.
+    """
     raw = landed.read_admission_records(spark, landed.table_path(data_dir, "admission_records"))
-    bounds = incremental.landed_at_boundaries(raw, batches)
-    half = max(1, len(bounds) // 2)
-    incremental.IncrementalAdmissionLoader(spark, root).run(raw, bounds[:half])
-    resumed = incremental.IncrementalAdmissionLoader(spark, root)
-    resumed.run(raw, bounds)
-    return resumed.admissions_natural()
+    loader = incremental.IncrementalAdmissionLoader(spark, root or new_run_dir(spark, "incremental"))
+    loader.run(raw, incremental.landed_at_boundaries(raw, batches))
+    return loader.admissions_natural()

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 
-from carestar import schemas
+from carestar import schemas, streaming_jobs
 from carestar.operators import cleaning, normalize
 from carestar.plans.incremental import IncrementalAdmissionLoader, landed_at_boundaries
 from carestar.sources import landed
@@ -133,3 +133,16 @@ def test_incremental_load_equals_one_build_for_any_cut_and_restart(spark):
         assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
         ids = loader.table("admission", schemas.ADMISSION).select("id")
         assert ids.distinct().count() == ids.count()
+
+
+def test_incremental_load_takes_late_records_in_a_later_session(spark):
+    rows, _ = _raw_rows()
+    rows = sorted(rows, key=lambda r: r["landed_at"])
+    land, root = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="incremental-")
+    os.mkdir(os.path.join(land, "admission_records.parquet"))
+    _write(land, "admission_records.parquet/first.parquet", rows[3:], schemas.ADMISSION_RECORDS)
+    before = streaming_jobs.incremental_admission_load(spark, land, root).collect()
+    _write(land, "admission_records.parquet/late.parquet", rows[:3], schemas.ADMISSION_RECORDS)  # landed before the mark
+    after = streaming_jobs.incremental_admission_load(spark.newSession(), land, root).collect()
+    want = normalize.build_admission_natural(landed.ingest_records(_all_raw(spark, rows)))
+    assert sorted(map(tuple, after)) == sorted(map(tuple, want.collect())) and len(after) > len(before)
