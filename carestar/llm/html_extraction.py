@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -17,9 +17,9 @@ from carestar.session import materialize, new_run_dir
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|svg|iframe|textarea|select|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*+)>"
-    r"|<[!?/][^>]*>",
+    r"|<(script|style|noscript|template|svg|iframe|textarea|select|title)\b[^<>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<(/?)([a-z][a-z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^<>\"'])*+)>"
+    r"|<[!?/][^<>]*>",
     re.I | re.S,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -34,16 +34,27 @@ _ASIDE_WORDS = frozenset(
     " cookies disqus footer header menu nav navbar navigation newsletter notice notices popup promo related reply"
     " respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
-_STATE_WORDS = frozenset("has have no not with without open closed enabled disabled".split())
+#: Words that say where an aside is or how it is built. Any other word makes the name one of content, as in share-price.
+_PLACE_WORDS = frozenset(
+    "area author bar block body bottom box button buttons children container content count desktop global icon icons"
+    " inner item items left link links list main message meta mobile outer page panel policy primary right secondary"
+    " section site slot sticky text thread title top unit widgets wrap wrapper".split()
+)
+_CONTENT_WORDS = frozenset("article blog entry post posts story".split())
+DEEPEST = 256  # containers in a path
 
 Block = tuple[tuple[str, ...], str, int]
 
 
 @lru_cache(maxsize=10_000)
 def _named_aside(names: str) -> bool:
-    """Whether a class or id names an aside. ``has-sidebar`` or ``comments-open`` tell of the page, not of the element."""
-    words = (set(re.split(r"[^a-z]+", name)) for name in names.split())
-    return any(w & _ASIDE_WORDS and not w & _STATE_WORDS for w in words)
+    """Whether a class or id names an aside, as ``site-footer`` and ``post-comments`` do, but not ``post-header`` or ``has-sidebar``."""
+    for name in names.split():
+        words = set(re.split(r"[^a-z]+", name)) - {""}
+        about = words - _ASIDE_WORDS - _PLACE_WORDS
+        if words & _ASIDE_WORDS and (not about or about <= _CONTENT_WORDS and "header" not in words):
+            return True
+    return False
 
 
 def _in_article(path: tuple[str, ...]) -> int:
@@ -90,11 +101,12 @@ def page_blocks(page: str) -> list[Block]:
     """The text blocks of ``page`` in order: the path of containers around each, its text, and its link characters.
 
     A path names each open element by tag and first class, digits left out, so
-    that pages from one template agree. Menus, headers outside an article,
+    that pages from one template agree; it ends after ``DEEPEST`` elements. Menus, headers outside an article,
     footers, sidebars, notices, adverts, forms and comments are left out.
     """
     found: list[tuple[Block, tuple[int, ...]]] = []
     stack: list[tuple[str, str]] = []  # open block elements: tag and generalised name
+    opened: Counter[str] = Counter()  # their tags
     asides: list[tuple[int, int]] = []  # open elements that may be asides: size of the stack outside, and a number
     hidden: int | None = None  # size of the stack outside the outermost element that is left out
     words: list[str] = []
@@ -104,13 +116,14 @@ def page_blocks(page: str) -> list[Block]:
         nonlocal linked
         text = " ".join(html.unescape("".join(words)).split())
         if text and hidden is None:
-            path = tuple(name for tag, name in stack if tag != "p")
-            found.append(((path, text, min(linked, len(text))), tuple(number for _, number in asides)))
+            path = tuple(name for tag, name in stack[:DEEPEST] if tag != "p")
+            found.append(((path, text, min(linked, len(text))), tuple(number for _, number in asides[:DEEPEST])))
         words.clear()
         linked = 0
 
     def pop(to: int) -> None:
         nonlocal hidden
+        opened.subtract(t for t, _ in stack[to:])
         del stack[to:]
         if hidden is not None and to <= hidden:
             hidden = None
@@ -132,8 +145,8 @@ def page_blocks(page: str) -> list[Block]:
             continue
         close()
         if m[2]:
-            if any(t == tag for t, _ in stack):
-                pop(max(i for i, (t, _) in enumerate(stack) if t == tag))
+            if opened[tag]:
+                pop(next(i for i in reversed(range(len(stack))) if stack[i][0] == tag))
             continue
         if tag in _VOID:
             continue
@@ -141,13 +154,14 @@ def page_blocks(page: str) -> list[Block]:
             pop(len(stack) - 1)  # a new block ends an open paragraph; a new item ends the last
         names = " ".join(filter(None, (x for n in _NAMES.findall(m[4]) for x in n))).lower()
         first = re.sub(r"\d+", "", names.split()[0]) if names.split() else ""
-        inside = any(t in ("article", "main") for t, _ in stack)
+        inside = opened["article"] or opened["main"]
         if hidden is None and tag not in ("html", "body", "article", "main"):
             if tag in _ASIDE or tag == "header" and not inside:
                 hidden = len(stack)
             elif tag == "form" or tag != "header" and _named_aside(names):
                 asides.append((len(stack), m.start()))
         stack.append((tag, f"{tag}.{first}" if first else tag))
+        opened[tag] += 1
     words.append(page[at:])
     close()
     return _without_asides(found)

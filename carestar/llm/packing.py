@@ -29,23 +29,22 @@ def byte_level_encoder(path: str) -> tiktoken.Encoding:
     printable Latin-1, else one from U+0100 on, in order.
     """
     with open(path, encoding="utf-8") as f:
-        vocabulary = json.load(f)["model"]["vocab"]
+        file = json.load(f)
+    markers = {t["content"]: t["id"] for t in file.get("added_tokens", ())}
     printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = [b for b in range(256) if b not in printable]
     byte = {chr(b): b for b in printable} | {chr(0x100 + i): b for i, b in enumerate(others)}
-    ranks = {bytes(byte[c] for c in piece): i for piece, i in vocabulary.items() if all(c in byte for c in piece)}
-    special = max(ranks.values())
-    ranks = {piece: i for piece, i in ranks.items() if not (i == special and piece == b"<|endoftext|>")}
-    return tiktoken.Encoding(path, pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+    ranks = {bytes(byte[c] for c in piece): i for piece, i in file["model"]["vocab"].items() if piece not in markers and all(c in byte for c in piece)}
+    return tiktoken.Encoding(path, pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=markers)
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, length: int, id_col: str, text_col: str) -> DataFrame:
     """(doc_id, piece, start, length, ids_crc32, ids): each document's tokens and a closing 0, in pieces that fit."""
 
     def cut(ids: list, texts: list) -> Iterator[tuple]:
-        encode = byte_level_encoder(tokenizer).encode_ordinary
+        encoder = byte_level_encoder(tokenizer)
         for doc, text in zip(ids, texts):
-            tokens = array("I", encode(text or ""))
+            tokens = array("I", encoder.encode(text or "", allowed_special="all"))
             tokens.append(END_OF_TEXT)
             start, stop = 0, len(tokens) % length or length
             for piece in range(-(-len(tokens) // length)):

@@ -75,12 +75,12 @@ def _shards(pages: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
 
 
 def _revisits(pages: DataFrame, min_bytes: int, run: str) -> DataFrame:
-    """(page, original): pages whose payload a page with a larger id has too."""
+    """(page, digest, original): pages whose payload a page with a larger id has too."""
     keys = pages.where((F.length("payload") >= min_bytes) & F.col("page").isNotNull()).select(
         "page", F.sha1("payload").alias("digest")
     )
     shared = keys.groupBy("digest").agg(F.max("page").alias("original"), F.min("page").alias("least")).where("least < original")
-    found = keys.join(shared, "digest").where("page < original").select("page", "original")
+    found = keys.join(shared, "digest").where("page < original").select("page", "digest", "original")
     return materialize(found.distinct(), f"{run}/revisits")
 
 
@@ -113,9 +113,10 @@ def write_archives(
     revisits = _revisits(source, min_revisit_bytes, new_run_dir(pages.sparkSession, "revisits"))
     sharded, shards = _shards(source, shard_bytes)
     rows = (
-        sharded.join(revisits, "page", "left")
+        sharded.withColumn("digest", F.sha1("payload"))
+        .join(revisits, ["page", "digest"], "left")
         .select("shard", "page", "url", "payload", "original")
-        .repartition(shards, "shard")
+        .repartitionById(shards, "shard")
         .sortWithinPartitions("shard", "page", "url", "payload")
     )
 

@@ -3,6 +3,7 @@
 import os
 import re
 import tempfile
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -215,6 +216,29 @@ def test_main_text_is_found_in_wrappers_named_after_asides(wrapper):
     assert main_text(f"<body><div {wrapper}><p>{text}</div>") == text.strip()
 
 
+def test_parts_of_an_article_stay_whatever_their_names():
+    text = "Many words of the story. " * 9
+    assert main_text(f'<article><div class="entry-header"><h1>Title</h1></div><p>{text}</article>').startswith("Title\n\n")
+    assert main_text(f'<article class="post"><div class="social-studies"><p>{text}</div></article>') == text.strip()
+    assert "1.20 EUR" in main_text(f'<article><p>{text}</p><p class="share-price">1.20 EUR</p></article>')
+    assert main_text(f'<article><p>{text}</p><div class="post-comments">Nice</div><div class="social-links">Like</div></article>') == text.strip()
+
+
+@pytest.mark.parametrize("broken", ["<a " * 300_000, "<div>x" * 60_000, "<script " * 100_000, "</ " * 300_000, "</p><div class=ad>y" * 50_000])
+def test_broken_markup_takes_linear_time(broken):
+    began = time.process_time()
+    page_blocks(broken)
+    assert time.process_time() - began < 10
+
+
+def test_a_page_with_two_texts_keeps_both(spark):
+    rows = [(1, "u", "only here"), (1, "u", "shared"), (2, "u", "shared"), (10**15, "u", "far away")]
+    folder = os.path.join(tempfile.mkdtemp(prefix="archives-"), "out")
+    write_archives(spark.createDataFrame(rows, "page_id bigint, url string, html string"), folder)
+    got = sorted((r.page_id, r.refers_to or 0, bytes(r.payload or b"")) for r in read_archives(spark, folder).collect())
+    assert got == [(1, 0, b"only here"), (1, 2, b""), (2, 0, b"shared"), (10**15, 0, b"far away")]
+
+
 def test_archives_give_back_every_page(spark):
     rows = [(i, f"http://h.org/{i}", "same" if i % 3 == 0 else f"page {i} é\r\n\r\n" * i) for i in range(1, 40)]
     rows += [(50, None, None), (51, "http://h.org/a b", ""), (None, "http://h.org/n", "same")]
@@ -256,9 +280,9 @@ def test_packed_pieces_hold_the_tokenizer_s_ids_without_gaps(docs):
     rows, frame = docs
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    got = pack_documents(frame, path, length=256).collect()
-    for i, text, *_ in rows:
+    marked = [(900, "a <|endoftext|> b<|endoftext|>", None, 0)]
+    got = pack_documents(frame.union(frame.sparkSession.createDataFrame(marked, frame.schema)), path, length=256).collect()
+    for i, text, *_ in rows + marked:
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
         mine = sorted((r for r in got if r.doc_id == i), key=lambda r: r.piece)
         assert [r.start for r in mine] == np.cumsum([0] + [r.length for r in mine])[:-1].tolist()
