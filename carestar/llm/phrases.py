@@ -14,7 +14,7 @@ import string
 from bisect import bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +26,9 @@ from carestar.llm.text import map_rows
 from carestar.session import materialize, new_run_dir
 
 LONGEST = 5
-GROUP_BYTES = 32 << 20
-MOST_GROUPS = 50_000
+GROUP_BYTES = 12 << 20
+MOST_GROUPS = 100_000
+HELD_SUFFIXES = 100_000
 SAMPLED_SUFFIXES = 200_000
 STOPS = ".,;:!?\n\v\f\r"
 _FOLD = bytes.maketrans((string.ascii_uppercase + STOPS).encode(), string.ascii_lowercase.encode() + b"." * len(STOPS))
@@ -64,17 +65,25 @@ def _borders(source: DataFrame, size: int) -> dict[str, list[bytes]]:
 def _deal(borders: dict[str, list[bytes]]):
     """Texts to the suffixes of each group: their words, all joined by spaces, and how often each occurs."""
 
+    def blocks(lang: str, counts: Counter) -> Iterator[tuple]:
+        each, times = np.array(list(counts), object), np.fromiter(counts.values(), np.int64, len(counts))
+        group = np.fromiter(map(bisect_right, repeat(borders.get(lang, [])), counts), np.int64, len(counts))
+        order = np.argsort(group, kind="stable")
+        starts = np.flatnonzero(np.diff(group[order], prepend=-1))
+        for rows in np.split(order, starts[1:]) if len(order) else ():
+            yield lang, int(group[rows[0]]), b" ".join(each[rows]), times[rows].tobytes()
+        counts.clear()
+
     def run(langs: list, texts: list) -> Iterator[tuple]:
         found: dict[str, Counter] = defaultdict(Counter)
         for lang, text in zip(langs, texts):
-            found[lang].update(suffixes(text))
+            ahead = suffixes(text)
+            while some := list(islice(ahead, HELD_SUFFIXES)):  # a text can be longer than what is held
+                found[lang].update(some)
+                if len(found[lang]) >= HELD_SUFFIXES:
+                    yield from blocks(lang, found[lang])
         for lang, counts in found.items():
-            each, times = np.array(list(counts), object), np.fromiter(counts.values(), np.int64, len(counts))
-            group = np.fromiter(map(bisect_right, repeat(borders.get(lang, [])), counts), np.int64, len(counts))
-            order = np.argsort(group, kind="stable")
-            starts = np.flatnonzero(np.diff(group[order], prepend=-1))
-            for rows in np.split(order, starts[1:]) if len(order) else ():
-                yield lang, int(group[rows[0]]), b" ".join(each[rows]), times[rows].tobytes()
+            yield from blocks(lang, counts)
 
     return run
 
