@@ -75,9 +75,10 @@ def title_case(text: str | Column) -> Column:
     Every other character stays in place, so the letter after an apostrophe
     or hyphen is capitalised and spaces are neither trimmed nor merged. The
     string is split just after each non-alphanumeric character; each piece
-    then starts a run (or is a lone separator).
+    then starts a run (or is a lone separator). The dot that a capital dotted I
+    leaves behind in lower case belongs to its letter.
     """
-    pieces = F.split(col_(text), r"(?<=[^\p{L}\p{Nd}])")
+    pieces = F.split(col_(text), r"(?<=[^\p{L}\p{Nd}])(?<!i\u0307)")
     cased = F.transform(
         pieces,
         lambda p: F.concat(F.initcap(F.substring(p, 1, 1)), F.lower(F.substring(p, F.lit(2), F.length(p)))),

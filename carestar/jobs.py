@@ -29,6 +29,7 @@ from carestar.operators import (
     completion,
     cube,
     deidentified,
+    forecast,
     keys,
     learning,
     normalize,
@@ -518,6 +519,12 @@ def length_of_stay_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored
 
 
+def emergency_staffing_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Emergency admissions of each hospital in each month of 2024, from what was known before."""
+    store = _store(spark, data_dir)
+    return forecast.forecast_emergencies(*forecast.train_emergency_forecast(store.records, _out(store, "models/emergency_forecast")))
+
+
 def billing_anomaly_scorer(spark: SparkSession, data_dir: str) -> DataFrame:
     return learning.billing_anomaly_scores(_store(spark, data_dir).billed).orderBy(F.col("anomaly_score").desc_nulls_last(), "id")
 

@@ -193,3 +193,24 @@ def test_daily_census_total_equals_stays(spark):
     df = spark.createDataFrame(rows)
     got = {(r.hospital_name, r.day): r.in_house for r in analytics.daily_census(df).collect()}
     assert got == {("H", dt.date(2022, 1, 1)): 1, ("H", dt.date(2022, 1, 2)): 2, ("H", dt.date(2022, 1, 3)): 1}
+
+
+def test_title_case_twice_changes_nothing_for_dotted_capitals(spark):
+    from carestar.functions.columns import title_case
+
+    once, twice = spark.createDataFrame([("\u0130SMA\u0130L o'neil",)], "t string").select(title_case("t").alias("t")).select("t", title_case("t")).first()
+    assert once == twice == "\u0130smai\u0307l O'Neil"
+
+
+def test_reports_sort_nulls_and_ties(spark):
+    from carestar.operators import reports
+
+    patients = spark.createDataFrame([("B",), ("A",), (None,), ("C",), ("C",)], "gender string")
+    assert [r.gender for r in reports.gender_distribution(patients).collect()] == ["C", "A", "B", None]
+
+
+def test_missing_fields_of_a_damaged_table(spark):
+    from carestar.operators import audits
+
+    payers = spark.createDataFrame([(1, "Payer"), (None, "No id"), (3, None)], "id bigint, provider_name string")
+    assert {tuple(r) for r in audits.missing_fields(payers, ["id", "provider_name"]).collect()} == {(None, "No id"), (3, None)}

@@ -87,3 +87,14 @@ def test_spelling_releases_nothing_more(spark, small_dir):
     lone = records.limit(6).withColumns({"name": F.expr("if(record_id % 2 = 0, ' Ann  Odd', 'ANN odd ')"), "age": F.lit(3), "admission_date": F.lit("1999-01-01").cast("date")})
     extract, counts = deidentified.deidentified_admissions(records.unionByName(lone))
     assert extract.where("admission_year = 1999").isEmpty() and counts.first().held_back >= 6
+
+
+def test_forecast_is_no_worse_than_the_plain_average(spark, sf_dir):
+    got = jobs.emergency_staffing_forecast(spark, sf_dir)
+    emergencies = model_store(spark, sf_dir).records.where("admission_type = 'Emergency' AND hospital IS NOT NULL")
+    known = emergencies.where("admission_date < '2024-01-01' AND landed_at < '2024-01-01'").groupBy("hospital").agg((F.count("*") / 60).alias("level"))
+    truth = emergencies.where("year(admission_date) = 2024").groupBy("hospital", F.trunc("admission_date", "month").alias("month")).agg(F.count("*").alias("n"))
+    both = got.join(known, "hospital").join(truth, ["hospital", "month"], "left").fillna(0, ["n"])
+    error = lambda c: F.sqrt(F.avg(F.pow(F.col(c) - F.col("n"), F.lit(2))))
+    ours, plain, least, n = both.agg(error("forecast"), error("level"), F.min("forecast"), F.count("*")).first()
+    assert ours <= 1.05 * plain and least >= 0 and n == got.count() == 12 * known.count()
