@@ -29,17 +29,21 @@ from carestar.operators import (
     completion,
     cube,
     deidentified,
+    drift,
     forecast,
     keys,
     learning,
+    masters,
     normalize,
+    odds,
+    persons,
     reports,
     significance,
     sketches,
     visits,
 )
 from carestar.plans import model as model_plan
-from carestar.plans import refresh
+from carestar.plans import refresh, retention
 from carestar.plans.catalogue import ModelCatalogue, PublishedStore, published_store
 from carestar.session import materialize, shared_dir
 from carestar.sources import landed
@@ -384,11 +388,50 @@ def billing_completion_triangle(spark: SparkSession, data_dir: str) -> DataFrame
 def build_person_visit_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the visits with all record columns, and a table of their persons; return how visits follow each other."""
     store = _store(spark, data_dir)
-    written = materialize(visits.build_person_visit_fact(store.records), _out(store, "person_visits"))
+    written = store.person_visits
     materialize(visits.persons_of_visits(written), _out(store, "persons"))
     return written.select("record_id", "person_id", "entries", "visit_number", "days_since_discharge")
 
 
+def build_person_history_dim(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return the condition and payer of each person over time."""
+    store = _store(spark, data_dir)
+    return materialize(persons.build_person_history_dim(store.records), _out(store, "person_history"))
+
+
+def cost_concentration_by_person(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What share of all bills falls on the costliest persons."""
+    store = _store(spark, data_dir)
+    return persons.cost_concentration_by_person(store.person_visits, store.billing)
+
+
+def time_to_readmission_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many discharged patients of each condition are still without a readmission after so many days."""
+    return persons.time_to_readmission_curve(_store(spark, data_dir).person_visits)
+
+
+def build_hospital_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return the table from delivered hospital names to master names."""
+    store = _store(spark, data_dir)
+    return materialize(masters.build_hospital_master(store.records), _out(store, "hospital_master"))
+
+
+def feed_drift_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How differently each landing month fills the coded columns."""
+    return drift.feed_drift_monitor(_store(spark, data_dir).records)
+
+
+def adjusted_emergency_odds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What age, gender, condition and payer each do to the odds of an emergency, the others held equal."""
+    return odds.adjusted_emergency_odds(coding.standardize_codes(_store(spark, data_dir).records))
+
+
+def purge_expired_records(spark: SparkSession, data_dir: str, cutoff: str = "2020-01-01") -> DataFrame:
+    """Write the landed tables and the model without stays that ended before ``cutoff``; count what is left."""
+    store = _store(spark, data_dir)
+    return retention.purge_expired_records(store.raw, store.billing, store.model, _out(store, "retained"), cutoff)
+
+
 def deidentified_admission_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the extract and a report of how many records it holds back; return the extract."""
     store = _store(spark, data_dir)

@@ -15,6 +15,11 @@ def _month_number(day: Column) -> Column:
     return F.year(day) * 12 + F.month(day)
 
 
+def landing_day() -> Column:
+    """The day in UTC on which a record landed, whatever the session's zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros("landed_at") / DAY_MICROS).cast("int"))
+
+
 def billing_completion_triangle(records: DataFrame) -> DataFrame:
     """Records and bills of each admission month that have landed by each lag, in calendar months.
 
@@ -22,8 +27,7 @@ def billing_completion_triangle(records: DataFrame) -> DataFrame:
     complete. Records that land before their admission month have lag 0; those
     without an admission date are left out. A null bill counts as 0.
     """
-    landed = F.date_from_unix_date(F.floor(F.unix_micros("landed_at") / DAY_MICROS).cast("int"))
-    lag = F.greatest(_month_number(landed) - _month_number(F.col("admission_date")), F.lit(0))
+    lag = F.greatest(_month_number(landing_day()) - _month_number(F.col("admission_date")), F.lit(0))
     cells = (
         records.where("admission_date IS NOT NULL")
         .groupBy(F.trunc("admission_date", "month").alias("admission_month"), lag.cast("int").alias("lag_months"))

@@ -52,13 +52,16 @@ def persons_of_visits(visits: DataFrame) -> DataFrame:
     )
 
 
-# The same result in DuckDB, over the landed records.
-BUILD_PERSON_VISIT_FACT_SQL = MODEL_CTES + """, k AS (
+# The persons of the records in DuckDB: p (record_id, person_id), after the model's tables.
+PERSONS_CTE = """k AS (
   SELECT *, lower(trim(regexp_replace(name, '[\\s\\p{Z}]+', ' ', 'g'))) AS kn, lower(trim(regexp_replace(gender, '[\\s\\p{Z}]+', ' ', 'g'))) AS kg
   FROM records WHERE name IS NOT NULL AND age IS NOT NULL AND gender IS NOT NULL),
 s AS (SELECT record_id, kn, kg, age, age - lag(age) OVER w > 1 AS starts FROM k WINDOW w AS (PARTITION BY kn, kg ORDER BY age, record_id)),
 g AS (SELECT *, count(*) FILTER (WHERE starts) OVER (PARTITION BY kn, kg ORDER BY age, record_id) AS run FROM s),
-p AS (SELECT record_id, min(record_id) OVER (PARTITION BY kn, kg, run) AS person_id FROM g),
+p AS (SELECT record_id, min(record_id) OVER (PARTITION BY kn, kg, run) AS person_id FROM g)"""
+
+# The same result in DuckDB, over the landed records.
+BUILD_PERSON_VISIT_FACT_SQL = MODEL_CTES + ", " + PERSONS_CTE + """,
 v AS (
   SELECT min(record_id) AS record_id, count(*) AS entries, admission_date, discharge_date FROM records
   GROUP BY name, age, gender, blood_type, medical_condition, admission_date, doctor, hospital, insurance_provider,

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestar import schemas
-from carestar.operators import cleaning, normalize
+from carestar.operators import cleaning, normalize, visits
 from carestar.operators.audits import unpivot_counts
 from carestar.session import file_versions, materialize, new_run_dir
 from carestar.sources import landed
@@ -233,6 +233,14 @@ class ModelStore:
 
         return self._get("billed", build)
 
+    @property
+    def person_visits(self) -> DataFrame:
+        """Visits of real persons, with all record columns."""
+        return self._get(
+            "person_visits",
+            lambda: materialize(visits.build_person_visit_fact(self.records), os.path.join(self.scratch, "person_visits")),
+        )
+
 
 _STORES: dict[tuple, ModelStore] = {}
 _STORES_LOCK = threading.Lock()
