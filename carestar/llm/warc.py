@@ -8,17 +8,18 @@ import hashlib
 import io
 import uuid
 import zlib
+from bisect import bisect_right
 from collections.abc import Iterator
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carestar.llm.text import map_rows
-from carestar.session import materialize, new_run_dir
+from carestar.session import materialize, new_run_dir, shuffle_partitions
 
-RANGES = 1 << 16
 _NAMESPACE = uuid.uuid5(uuid.NAMESPACE_URL, "urn:carestar:warc")
 _FILE = "file string, n_records bigint, n_bytes bigint"
 
@@ -53,32 +54,37 @@ def _record(page: int | None, url: str | None, payload: bytes, original: int | N
     return packer.compress(data) + packer.flush()
 
 
-def _shards(pages: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
-    """``pages`` with the number of the id range that they belong to, and how many ranges there are.
+def _keys(pages: DataFrame, run: str) -> DataFrame:
+    """(page, digest, size, part) of each page, parts being ranges of (page, digest)."""
+    keys = pages.select("page", F.sha1("payload").alias("digest"), (F.length("payload") + F.lit(500)).alias("size"))
+    ranged = keys.repartitionByRange(shuffle_partitions(pages.sparkSession), "page", "digest")
+    return materialize(ranged.withColumn("part", F.spark_partition_id()), f"{run}/keys")
 
-    Ids are counted in at most ``RANGES`` equal steps from the least to the
-    largest, so the bounds depend on the data alone, not on samples.
+
+def _shard_starts(keys: DataFrame, shard_bytes: int) -> list[tuple]:
+    """The least (page, digest) of each shard but the first, null ids as (False, 0, digest).
+
+    Shards are cut where the bytes of all pages before pass a multiple of
+    ``shard_bytes``, so they depend on the pages alone, not on the parts.
     """
-    low, high = pages.agg(F.min("page"), F.max("page")).first()
-    step = ((high or 0) - (low or 0)) // RANGES + 1
-    at = F.coalesce(F.floor((F.col("page") - F.lit(low or 0)) / step), F.lit(-1)).cast("bigint")
-    sizes = pages.groupBy(at.alias("at")).agg(F.sum(F.length("payload") + F.lit(500)).alias("n")).collect()
-    ranges, shard, total = [], 0, 0
-    for row in sorted(sizes):
-        if total >= shard_bytes:
-            shard, total = shard + 1, 0
-        ranges.append((row["at"], shard))
-        total += row["n"]
-    # At most RANGES + 1 rows.
-    table = F.broadcast(pages.sparkSession.createDataFrame(ranges, "at bigint, shard int"))
-    return pages.withColumn("at", at).join(table, "at"), shard + 1
-
-
-def _revisits(pages: DataFrame, min_bytes: int, run: str) -> DataFrame:
-    """(page, digest, original): pages whose payload a page with a larger id has too."""
-    keys = pages.where((F.length("payload") >= min_bytes) & F.col("page").isNotNull()).select(
-        "page", F.sha1("payload").alias("digest")
+    sizes = keys.groupBy("part").agg(F.sum("size").alias("n"))
+    # A row per part.
+    before = sizes.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("before"))
+    order = [F.col("page").isNotNull(), F.coalesce("page", F.lit(0)), F.col("digest")]
+    so_far = F.sum("size").over(Window.partitionBy("part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
+    shard = F.floor((F.col("before") + so_far - F.col("size")) / shard_bytes)
+    starts = (
+        keys.join(F.broadcast(before), "part")
+        .withColumn("shard", shard)
+        .groupBy("shard")
+        .agg(F.min(F.struct(order[0].alias("known"), order[1].alias("page"), "digest")).alias("start"))
     )
+    return sorted(tuple(r.start) for r in starts.collect())[1:]  # one row per shard
+
+
+def _revisits(keys: DataFrame, min_bytes: int, run: str) -> DataFrame:
+    """(page, digest, original): pages whose payload a page with a larger id has too."""
+    keys = keys.where((F.col("size") >= min_bytes + 500) & F.col("page").isNotNull()).select("page", "digest")
     shared = keys.groupBy("digest").agg(F.max("page").alias("original"), F.min("page").alias("least")).where("least < original")
     found = keys.join(shared, "digest").where("page < original").select("page", "digest", "original")
     return materialize(found.distinct(), f"{run}/revisits")
@@ -97,7 +103,8 @@ def write_archives(
 ) -> DataFrame:
     """Write a record per page under ``folder``, a new folder that all executors reach; returns the manifest.
 
-    Pages are sorted by id in shards of about ``shard_bytes`` of payload; a
+    Pages are sorted by id and cut into shards of about ``shard_bytes`` of
+    payload, however their ids are spread; each is a task of its own. A
     file ends once it holds ``file_bytes`` compressed. Equal input gives equal
     files. A task writes under temporary names and renames finished files, so
     a repeated task replaces files by the same bytes. The manifest (file,
@@ -110,13 +117,20 @@ def write_archives(
     """
     text = F.coalesce(F.col(html_col).cast("string"), F.lit("")).cast("binary")
     source = pages.select(F.col(id_col).cast("bigint").alias("page"), F.col(url_col).cast("string").alias("url"), text.alias("payload"))
-    revisits = _revisits(source, min_revisit_bytes, new_run_dir(pages.sparkSession, "revisits"))
-    sharded, shards = _shards(source, shard_bytes)
+    run = new_run_dir(pages.sparkSession, "archive-keys")
+    keys = _keys(source, run)
+    revisits, starts = _revisits(keys, min_revisit_bytes, run), _shard_starts(keys, shard_bytes)
+
+    @F.pandas_udf("int")
+    def shard(known: pd.Series, page: pd.Series, digest: pd.Series) -> pd.Series:
+        return pd.Series([bisect_right(starts, key) for key in zip(known, page, digest)], dtype="int32")
+
     rows = (
-        sharded.withColumn("digest", F.sha1("payload"))
+        source.withColumn("digest", F.sha1("payload"))
+        .withColumn("shard", shard(F.col("page").isNotNull(), F.coalesce("page", F.lit(0)), "digest"))
         .join(revisits, ["page", "digest"], "left")
         .select("shard", "page", "url", "payload", "original")
-        .repartitionById(shards, "shard")
+        .repartitionById(len(starts) + 1, "shard")
         .sortWithinPartitions("shard", "page", "url", "payload")
     )
 

@@ -365,3 +365,12 @@ def test_empty_tables_give_empty_results(spark):
         extract_main_text(pages),
     ):
         assert out.count() == 0
+
+
+def test_an_outlying_id_leaves_shards_even(spark):
+    rows = [(i, f"http://h.org/{i}", f"page {i}" * 50) for i in range(400)] + [(1 << 60, None, "far"), (None, None, "x"), (None, None, "y")]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    folder = os.path.join(tempfile.mkdtemp(prefix="archives-"), "out")
+    files = write_archives(pages, folder, shard_bytes=40_000).collect()
+    assert len(files) >= 8 and max(r.n_records for r in files) < 60
+    assert sum(r.n_records for r in files) == len(rows) == read_archives(spark, folder).count()
