@@ -15,15 +15,17 @@ from carestar.llm.quality import judge_quality, train_label_models
 from carestar.session import materialize, new_run_dir
 
 
-def _only(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The documents that ``verdicts`` (doc_id, kept) keeps. Rows without an id can't be traced and go."""
-    return docs.join(verdicts.where("kept").select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for each row, written so that it stays; ids can be null or come twice."""
+    return materialize(docs.withColumn("_row", F.monotonically_increasing_id()), new_run_dir(docs.sparkSession, "numbered"))
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leaves out documents that fail the text rules, and those that the models find poor or toxic."""
     quality, toxicity = train_label_models(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return _only(docs, judge_quality(docs, quality, toxicity=toxicity))
+    rows = _numbered(docs)
+    good = judge_quality(rows, quality, toxicity=toxicity, id_col="_row").where("kept").select(F.col("doc_id").alias("_row"))
+    return rows.join(good, "_row", "left_semi").select(docs.columns)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,8 +35,12 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each group that shares four fifths of its word shingles."""
-    return _only(docs, near_duplicates(docs))
+    """Keeps one document of each group that shares four fifths of its word shingles: the one with the smallest id."""
+    rows = _numbered(docs)
+    groups = near_duplicates(rows, id_col="_row").select(F.col("doc_id").alias("_row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
+    kept = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(first.alias("first")).select("first._row")
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
