@@ -11,7 +11,8 @@ from pyspark.sql import Row
 
 from carestar import schemas
 from carestar.functions.columns import title_case
-from carestar.operators import analytics, cleaning, keys, normalize, sketches
+from carestar.operators import analytics, cleaning, keys, normalize, reports, sketches
+from carestar.plans import model as model_plan
 from carestar.sources import landed
 
 
@@ -53,6 +54,31 @@ def test_surrogate_keys_are_dense_and_independent_of_partitioning(spark):
     assert sorted(a.values()) == list(range(1, len(names) + 1))
 
 
+def _steps(df) -> str:
+    """The physical plan as Spark would run it."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_numbered_rows_are_not_shuffled_again(spark):
+    df = spark.createDataFrame([(f"name {i}",) for i in range(50)], "hospital_name string")
+    plan = _steps(keys.assign_surrogate_keys(df, ["hospital_name"], partitions=3))
+    assert "Exchange" not in plan and "Window" not in plan
+
+
+def test_reports_leave_out_tables_they_take_no_column_from(spark):
+    day = dt.date(2020, 1, 1)
+    stay = {"age": 40, "gender": "Female", "hospital": "H", "doctor": "D", "insurance_provider": "P", "admission_date": day}
+    kinds = ["Emergency", "Urgent", "Emergency", "Elective"]
+    records = _records(spark, [{**stay, "record_id": i, "name": f"Ann {i}", "admission_type": k} for i, k in enumerate(kinds)])
+    admissions = model_plan.admissions_joined(model_plan.build_model(records))
+    rate = reports.emergency_rate(admissions)
+    assert [r[0] for r in rate.collect()] == [50.0]
+    assert "Join" not in _steps(rate)
+    assert {tuple(r) for r in admissions.select("patient_name", "hospital_name", "doctor_name", "provider_name").collect()} == {
+        (f"Ann {i}", "H", "D", "P") for i in range(4)
+    }
+
+
 def test_upsert_provider_keeps_ids_and_is_idempotent(spark):
     existing = spark.createDataFrame([(3, "Payer A"), (9, "payer b")], schemas.PAYER_REGISTRY)
     recs = _records(spark, [{"record_id": i, "insurance_provider": p} for i, p in enumerate(["Payer A", "payer A", "Payer B", "Payer B", None])])
