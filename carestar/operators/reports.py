@@ -337,7 +337,7 @@ def hospital_scorecard(billed: DataFrame) -> DataFrame:
         rows().alias("admissions"),
         percent_of_rows(is_emergency()).alias("emergency_rate"),
         mean_stay(stay_days()).alias("avg_stay_days"),
-        F.count_distinct("doctor_name").alias("distinct_doctors"),
+        F.count_distinct("doctor_id").alias("distinct_doctors"),
         decimal_total(b, 2).alias("total_billed"),
         decimal_mean(F.when(b > 0, b), 2).alias("avg_positive_bill"),
         F.count_if(b < 0).cast("bigint").alias("negative_bills"),
