@@ -11,8 +11,9 @@ from pyspark.sql import Row
 
 from carestar import schemas
 from carestar.functions.columns import title_case
-from carestar.operators import analytics, cleaning, keys, normalize, reports, sketches
+from carestar.operators import analytics, cleaning, keys, learning, normalize, reports, sketches
 from carestar.plans import model as model_plan
+from carestar.plans import refresh
 from carestar.sources import landed
 
 
@@ -65,18 +66,47 @@ def test_numbered_rows_are_not_shuffled_again(spark):
     assert "Exchange" not in plan and "Window" not in plan
 
 
-def test_reports_leave_out_tables_they_take_no_column_from(spark):
+def test_admissions_are_built_without_moving_names(spark):
     day = dt.date(2020, 1, 1)
     stay = {"age": 40, "gender": "Female", "hospital": "H", "doctor": "D", "insurance_provider": "P", "admission_date": day}
-    kinds = ["Emergency", "Urgent", "Emergency", "Elective"]
-    records = _records(spark, [{**stay, "record_id": i, "name": f"Ann {i}", "admission_type": k} for i, k in enumerate(kinds)])
-    admissions = model_plan.admissions_joined(model_plan.build_model(records))
-    rate = reports.emergency_rate(admissions)
-    assert [r[0] for r in rate.collect()] == [50.0]
-    assert "Join" not in _steps(rate)
-    assert {tuple(r) for r in admissions.select("patient_name", "hospital_name", "doctor_name", "provider_name").collect()} == {
-        (f"Ann {i}", "H", "D", "P") for i in range(4)
-    }
+    records = _records(spark, [{**stay, "record_id": i, "name": f"Ann {i}"} for i in range(4)])
+    repeated = records.union(records)
+    once, twice = model_plan.build_model(records), model_plan.build_model(records, delivered=repeated)
+    assert sorted(once.admission.collect()) == sorted(twice.admission.collect()) and once.admission.count() == 4
+
+
+def _billed(spark):
+    stay = {"name": "Ann", "age": 40, "gender": "Female", "hospital": "H", "insurance_provider": "P", "admission_date": dt.date(2020, 1, 1)}
+    records = _records(spark, [{**stay, "record_id": i, "room_number": i, "doctor": f"D{i % 2}"} for i in range(4)])
+    bills = spark.createDataFrame([(i, Decimal(100 * i)) for i in range(4)], "id bigint, clean_amount decimal(38,18)")
+    return cleaning.backfill_billing(model_plan.admissions_joined(model_plan.build_model(records)), bills)
+
+
+def test_hospital_scorecard_needs_no_doctor_names(spark):
+    row = reports.hospital_scorecard(_billed(spark).drop("doctor_name")).first()
+    assert (row.admissions, row.distinct_doctors, row.total_billed) == (16, 2, Decimal("2400.00"))
+
+
+def test_anomaly_scores_read_their_input_once(spark, tmp_path):
+    _billed(spark).write.parquet(str(tmp_path / "billed"))
+    scores = learning.billing_anomaly_scores(spark.read.parquet(str(tmp_path / "billed")))
+    assert scores.count() == 16
+    assert not [f for f in scores.inputFiles() if str(tmp_path) in f]
+
+
+def test_training_partitions_do_not_grow_with_the_records(spark):
+    train = spark.range(0, 1000, numPartitions=2).withColumnRenamed("id", "record_id")
+    assert learning.in_small_parts(train, most=10).rdd.getNumPartitions() == 100
+    assert learning.in_small_parts(train, most=1000).rdd.getNumPartitions() == 2
+
+
+def test_changed_tables_are_compared_in_one_pass(spark):
+    old = spark.createDataFrame([(1, "a"), (2, None)], "id bigint, name string")
+    new = spark.createDataFrame([(1, "a"), (2, "b")], "id bigint, name string")
+    found = spark.range(1).select(refresh._changed(old, old), refresh._changed(old, new), refresh._changed(new, new.limit(1)))
+    assert tuple(found.first()) == (False, True, True)
+    plan = spark.range(1).select(refresh._changed(old, new))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Union") == 1
 
 
 def test_upsert_provider_keeps_ids_and_is_idempotent(spark):
