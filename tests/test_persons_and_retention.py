@@ -114,3 +114,9 @@ def test_nothing_is_written_if_a_reference_is_broken(spark, small_dir, tmp_path)
     with pytest.raises(model_plan.ConstraintViolation):
         retention.purge_expired_records(store.raw, store.billing, twice, str(tmp_path), "2021-06-01")
     assert not list(tmp_path.glob("*.parquet"))
+
+
+def test_rows_are_not_written_before_a_report_chooses_its_columns(spark, small_dir):
+    store = model_plan.model_store(spark, small_dir)
+    for name in ("admissions", "billed"):
+        assert not [f for f in getattr(store, name).inputFiles() if f"/{name}/" in f]
