@@ -12,6 +12,7 @@ from pyspark.sql import Row
 from carestar import schemas
 from carestar.functions.columns import title_case
 from carestar.operators import analytics, cleaning, keys, normalize, sketches
+from carestar.plans import model as model_plan
 from carestar.sources import landed
 
 
@@ -53,6 +54,16 @@ def test_surrogate_keys_are_dense_and_independent_of_partitioning(spark):
     assert sorted(a.values()) == list(range(1, len(names) + 1))
 
 
+def test_repeated_deliveries_change_no_table(spark):
+    day = dt.date(2020, 1, 1)
+    stay = {"age": 40, "gender": "Female", "hospital": "H", "doctor": "D", "insurance_provider": "P", "admission_date": day}
+    records = _records(spark, [{**stay, "record_id": i, "name": f"Ann {i}"} for i in range(4)])
+    once, twice = model_plan.build_model(records), model_plan.build_model(records, delivered=records.union(records))
+    for name, rows in once.tables().items():
+        assert sorted(rows.collect()) == sorted(twice.tables()[name].collect())
+    assert once.admission.count() == 4
+
+
 def test_upsert_provider_keeps_ids_and_is_idempotent(spark):
     existing = spark.createDataFrame([(3, "Payer A"), (9, "payer b")], schemas.PAYER_REGISTRY)
     recs = _records(spark, [{"record_id": i, "insurance_provider": p} for i, p in enumerate(["Payer A", "payer A", "Payer B", "Payer B", None])])
