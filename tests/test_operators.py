@@ -54,6 +54,12 @@ def test_surrogate_keys_are_dense_and_independent_of_partitioning(spark):
     assert sorted(a.values()) == list(range(1, len(names) + 1))
 
 
+def test_numbered_rows_are_not_shuffled_again(spark):
+    df = spark.createDataFrame([(f"name {i}",) for i in range(50)], "hospital_name string")
+    plan = keys.assign_surrogate_keys(df, ["hospital_name"], partitions=3)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Window" not in plan
+
+
 def test_repeated_deliveries_change_no_table(spark):
     day = dt.date(2020, 1, 1)
     stay = {"age": 40, "gender": "Female", "hospital": "H", "doctor": "D", "insurance_provider": "P", "admission_date": day}
