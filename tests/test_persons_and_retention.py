@@ -8,7 +8,7 @@ from conftest import assert_same_rows
 from pyspark.sql import functions as F
 
 from carestar import jobs
-from carestar.operators import drift, masters, odds, persons
+from carestar.operators import cleaning, drift, masters, odds, persons
 from carestar.operators.coding import standardize_codes
 from carestar.plans import model as model_plan
 from carestar.plans import retention
@@ -120,3 +120,9 @@ def test_rows_are_not_written_before_a_report_chooses_its_columns(spark, small_d
     store = model_plan.model_store(spark, small_dir)
     for name in ("admissions", "billed"):
         assert not [f for f in getattr(store, name).inputFiles() if f"/{name}/" in f]
+
+
+def test_bills_are_compared_without_writing_the_records(spark, small_dir, tmp_path):
+    store = model_plan.ModelStore(spark, small_dir, str(tmp_path))
+    assert cleaning.bill_change_audit(store.typed_records, store.billing).count() > 0
+    assert not list(tmp_path.iterdir())
