@@ -17,10 +17,13 @@ from carestar.session import materialize, read_text, write_text_atomically
 from carestar.sources import landed
 
 
+def _all_before(cutoff: str, *dates: F.Column) -> F.Column:
+    return F.coalesce(F.greatest(*dates) < F.lit(cutoff).cast("date"), F.lit(False))
+
+
 def expired(cutoff: str) -> F.Column:
     """Whether a landed record has a date, and none on or after ``cutoff``."""
-    latest = F.greatest(landed.strict_date("date_of_admission"), landed.strict_date("discharge_date"))
-    return F.coalesce(latest < F.lit(cutoff).cast("date"), F.lit(False))
+    return _all_before(cutoff, landed.strict_date("date_of_admission"), landed.strict_date("discharge_date"))
 
 
 def purge_expired_records(raw: DataFrame, billing: DataFrame, model: StarModel, out: str, cutoff: str = "2020-01-01") -> DataFrame:
@@ -33,18 +36,15 @@ def purge_expired_records(raw: DataFrame, billing: DataFrame, model: StarModel,
     """
     kept = raw.where(~expired(cutoff))
     gone = raw.where(expired(cutoff)).select(F.col("record_id").alias("id")).distinct()
-    records = materialize(landed.ingest_records(kept), os.path.join(out, "work", "records"))
+    records = landed.type_records(kept)  # repeated deliveries add no names
     names = {
         table: getattr(model, table).join(normalize.distinct_names(records, source, name), name, "left_semi")
         for table, (source, name) in NAMES.items()
     }
     patient = model.patient.join(gone, "id", "left_anti")
-    # A patient's admissions include those of other records of the same person, so they are found anew.
-    left = normalize.resolve_dimension_ids(
-        normalize.build_admission_natural(records, patient), names["hospital"], names["doctors"], names["insurance_provider"]
-    ).select(*[F.col(c).alias(f"_{c}") for c in normalize.ADMISSION_ID_ORDER])
-    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in normalize.ADMISSION_ID_ORDER])
-    admission = materialize(model.admission.join(left, same, "left_semi"), os.path.join(out, "work", "admission"))
+    # A patient's admissions include those of other records of the same person. All records of a visit have its dates, so these tell if it goes.
+    visits = model.admission.where(~_all_before(cutoff, F.col("admission_date"), F.col("discharge_date")))
+    admission = visits.join(gone.withColumnRenamed("id", "patient_id"), "patient_id", "left_anti")
 
     purged = StarModel(**names, patient=patient, admission=admission)
     model_plan.assert_keys_valid(model_plan.validate_constraints(purged))

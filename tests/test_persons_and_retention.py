@@ -126,3 +126,9 @@ def test_bills_are_compared_without_writing_the_records(spark, small_dir, tmp_pa
     store = model_plan.ModelStore(spark, small_dir, str(tmp_path))
     assert cleaning.bill_change_audit(store.typed_records, store.billing).count() > 0
     assert not list(tmp_path.iterdir())
+
+
+def test_a_purge_writes_no_second_copy_of_the_records(spark, small_dir, tmp_path):
+    store = model_plan.model_store(spark, small_dir)
+    retention.purge_expired_records(store.raw, store.billing, store.model, str(tmp_path), "2021-06-01")
+    assert (tmp_path / "admission_records.parquet").exists() and not (tmp_path / "work" / "records").exists()
