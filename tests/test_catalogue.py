@@ -1,5 +1,6 @@
 """Published versions: shared, pinned, reset for every reader, and never broken."""
 
+import os
 import tempfile
 
 import pytest
@@ -32,6 +33,10 @@ def test_a_load_a_reset_and_a_reload(spark, small_dir, published):
         catalogue.read(9)
 
 
+def test_a_version_s_rows_are_written_once(published):
+    assert len(os.listdir(os.path.join(published[0], "tables", "patient"))) == 2  # the reset and the load; the first version has its own folder
+
+
 def test_reports_of_another_session_read_the_newest_version(spark, small_dir, published):
     other, root = spark.newSession(), tempfile.mkdtemp(prefix="versions-")
     catalogue = ModelCatalogue(spark, root)
