@@ -46,7 +46,9 @@ def purge_expired_records(raw: DataFrame, billing: DataFrame, model: StarModel,
     visits = model.admission.where(~_all_before(cutoff, F.col("admission_date"), F.col("discharge_date")))
     admission = visits.join(gone.withColumnRenamed("id", "patient_id"), "patient_id", "left_anti")
 
-    purged = StarModel(**names, patient=patient, admission=admission)
+    # Written once, as the checks read them several times.
+    left = names | {"patient": patient, "admission": admission}
+    purged = StarModel(**{name: materialize(df, os.path.join(out, "work", name)) for name, df in left.items()})
     model_plan.assert_keys_valid(model_plan.validate_constraints(purged))
     before = {"admission_records": raw, "billing_reimport": billing} | model.tables()
     after = {"admission_records": kept, "billing_reimport": billing.join(gone, "id", "left_anti")} | purged.tables()
