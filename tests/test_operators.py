@@ -4,6 +4,7 @@ All names, dates and amounts below are made up for the tests.
 """
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import Row
 
 from carestar import schemas
 from carestar.functions.columns import title_case
-from carestar.operators import analytics, cleaning, keys, normalize, sketches
+from carestar.operators import analytics, audits, cleaning, keys, normalize, sketches
 from carestar.plans import model as model_plan
 from carestar.sources import landed
 
@@ -60,6 +61,28 @@ def test_numbered_rows_are_not_shuffled_again(spark):
     assert "Exchange" not in plan and "Window" not in plan
 
 
+def test_whole_record_audits_shuffle_few_columns(spark, capsys):
+    stay = {"name": "Ann", "age": 40, "gender": "Female", "admission_date": dt.date(2020, 1, 1), "hospital": "H"}
+    records = _records(spark, [stay | {"record_id": i, "room_number": i // 2, "discharge_date": dt.date(2020, 1, 9)} for i in range(1, 6)])
+    shared = audits.content_duplicate_records(landed.as_delivered(records))
+    assert sorted(map(tuple, shared.collect())) == [(2, 2, 2), (3, 2, 2), (4, 4, 2), (5, 4, 2)]
+    census = analytics.daily_census(records.withColumnRenamed("hospital", "hospital_name"))
+    assert {r.day.day: r.in_house for r in census.collect()} == dict.fromkeys(range(1, 9), 5)
+    for report, most in ((shared, 3), (audits.fanout_audit(records, normalize.build_patient_dim(records)), 5)):
+        report.explain("formatted")
+        widths = [int(n) for n in re.findall(r"\) Exchange.*\nInput \[(\d+)\]", capsys.readouterr().out)]
+        assert widths and max(widths) <= most
+
+
+def test_records_in_landed_form_equal_what_was_delivered(spark):
+    day = dt.date(2020, 2, 29)
+    row = {"record_id": 1, "name": "Ann", "date_of_admission": "2020-02-29", "landed_at": dt.datetime(2020, 3, 1), "billing_amount": Decimal("1.50000")}
+    data = [tuple((row | {"record_id": i}).get(c) for c in schemas.ADMISSION_RECORDS.fieldNames()) for i in (1, 2, 2)]
+    records = landed.ingest_records(spark.createDataFrame(data, schemas.ADMISSION_RECORDS))
+    assert sorted((r.record_id, r.admission_date) for r in records.collect()) == [(1, day), (2, day)]
+    assert sorted(map(tuple, landed.as_delivered(records).collect()), key=lambda r: r[0]) == data[:2]
+
+
 def test_repeated_deliveries_change_no_table(spark):
     day = dt.date(2020, 1, 1)
     stay = {"age": 40, "gender": "Female", "hospital": "H", "doctor": "D", "insurance_provider": "P", "admission_date": day}
