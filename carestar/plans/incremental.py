@@ -8,9 +8,9 @@ holding the high-water mark. Readers see only committed batches. A restart
 resumes after the last commit, and existing ids never change.
 
 Admissions of a batch are the pairs (visit, patient) of one identity that
-did not exist before: new visits with every patient, plus earlier visits
-with the new patients. Over all batches this is exactly the set a single
-build over all records gives.
+did not exist before: those whose visit or patient is new. Over all batches
+this is exactly the set a single build over all records gives. Earlier visits
+are kept with ids instead of names, as every batch shuffles them.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from carestar import schemas
 from carestar.operators import normalize
 from carestar.operators.normalize import MODEL_CTES
-from carestar.session import list_names, path_exists, read_text, write_text_atomically
+from carestar.session import list_names, materialize, new_run_dir, path_exists, read_text, write_text_atomically
 from carestar.sources import landed
 
 TABLES = {
@@ -38,7 +38,7 @@ TABLES = {
 }
 _DIMS = [("hospital", "hospital", "hospital_name"), ("doctors", "doctor", "doctor_name"), ("insurance_provider", "insurance_provider", "provider_name")]
 _VISIT_SCHEMA = (
-    "name string, age int, gender string, hospital_name string, doctor_name string, provider_name string, "
+    "name string, age int, gender string, hospital_id bigint, doctor_id bigint, insurance_provider_id bigint, "
     "admission_date date, admission_type string, room_num int, discharge_date date, medication string, test_result string"
 )
 
@@ -89,7 +89,7 @@ class IncrementalAdmissionLoader:
 
     def _tables(self) -> dict[str, DataFrame]:
         out = {name: self.table(name, T.StructType(list(schema.fields))) for name, schema in TABLES.items()}
-        out["visits"] = self.table("visits", _VISIT_SCHEMA)
+        out["keyed_visits"] = self.table("keyed_visits", _VISIT_SCHEMA)
         out["records"] = self.table("records", T.StructType(list(schemas.RECORDS.fields)))
         return out
 
@@ -101,9 +101,22 @@ class IncrementalAdmissionLoader:
     # ------------------------------------------------------------ loading
 
     def unseen(self, raw: DataFrame, upper: int) -> DataFrame:
-        """Landed rows up to ``upper`` whose record is not loaded yet, however early they landed."""
+        """Landed rows up to ``upper`` whose record is not loaded yet, however early they landed.
+
+        Rows beyond the high-water mark are new unless delivered again, the others are loaded unless they
+        came late. Only ids are shuffled to find these exceptions, which are few.
+        """
+        landed_at, mark = F.unix_micros("landed_at"), self.last_commit().high_water
+        due = raw.where(landed_at <= F.lit(upper))
+        if mark is None:
+            return due
         loaded = self.table("records", T.StructType(list(schemas.RECORDS.fields))).select("record_id")
-        return raw.where(F.unix_micros("landed_at") <= F.lit(upper)).join(loaded, "record_id", "left_anti")
+        new, old = due.where(landed_at > F.lit(mark)), due.where(landed_at <= F.lit(mark))
+        ids = lambda rows, how: materialize(
+            rows.select("record_id").join(loaded, "record_id", how).distinct(), new_run_dir(self.spark, "exceptions")
+        )
+        again, late = ids(new, "left_semi"), ids(old, "left_anti")
+        return new.join(again, "record_id", "left_anti").unionByName(old.join(late, "record_id", "left_semi"))
 
     def load_batch(self, raw: DataFrame, upper: int) -> Commit:
         """Load all records landed up to ``upper`` that no batch has loaded as the next one."""
@@ -121,15 +134,15 @@ class IncrementalAdmissionLoader:
 
         new_patients = normalize.build_patient_dim(fresh)
         self._write(new_patients, "patient", n)
-        all_patients = old["patient"].unionByName(new_patients)
 
-        new_visits = normalize.distinct_visits(fresh).subtract(old["visits"])
-        self._write(new_visits, "visits", n)
-        pairs = normalize.admission_candidates(new_visits, normalize.identity_patients(all_patients)).unionByName(
-            normalize.admission_candidates(old["visits"], normalize.identity_patients(new_patients))
-        )
-        keyed = normalize.resolve_dimension_ids(pairs, dims["hospital"], dims["doctors"], dims["insurance_provider"])
-        admissions = normalize.number_admissions(keyed, start=self._next_id(old["admission"]))
+        keyed = lambda records: normalize.keyed_visits(records, dims["hospital"], dims["doctors"], dims["insurance_provider"])
+        if n and old["keyed_visits"].isEmpty():  # earlier versions of this loader kept visits by name
+            self._write(keyed(old["records"]), "keyed_visits", last.batch)
+            old["keyed_visits"] = self.table("keyed_visits", _VISIT_SCHEMA)
+        self._write(keyed(fresh), "keyed_visits", n)
+        new_visits = self.spark.read.schema(_VISIT_SCHEMA).parquet(self._path("keyed_visits", n))
+        pairs = new_pairs(old["keyed_visits"], new_visits, old["patient"], new_patients)
+        admissions = normalize.number_admissions(pairs, start=self._next_id(old["admission"]))
         self._write(admissions, "admission", n)
 
         commit = Commit(n, max(upper, last.high_water or upper))
@@ -156,6 +169,20 @@ class IncrementalAdmissionLoader:
         ).select(*schemas.ADMISSION_NATURAL_KEY)
 
 
+def new_pairs(old_visits: DataFrame, new_visits: DataFrame, old_patients: DataFrame, new_patients: DataFrame) -> DataFrame:
+    """Pairs of a distinct visit and a patient of its identity, of which one at least is new.
+
+    A visit that repeats an old one is not new.
+    """
+    def tagged(old: DataFrame, new: DataFrame, tag: str) -> DataFrame:
+        return old.withColumn(tag, F.lit(False)).unionByName(new.withColumn(tag, F.lit(True)))
+
+    visits = tagged(old_visits, new_visits, "_new").repartition(*normalize.IDENTITY)
+    visits = visits.groupBy(*new_visits.columns).agg(F.bool_and("_new").alias("_new_visit"))
+    patients = tagged(*map(normalize.identity_patients, (old_patients, new_patients)), "_new_patient")
+    return visits.join(patients, normalize.IDENTITY).where("_new_visit OR _new_patient")
+
+
 def landed_at_boundaries(raw: DataFrame, batches: int) -> list[int]:
     """Upper landed_at bounds (epoch microseconds) of ``batches`` roughly equal batches.
 

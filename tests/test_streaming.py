@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import shutil
 import tempfile
 from decimal import Decimal
 
@@ -11,7 +12,7 @@ import pyarrow.parquet as pq
 
 from carestar import schemas, streaming_jobs
 from carestar.operators import cleaning, normalize
-from carestar.plans.incremental import IncrementalAdmissionLoader, landed_at_boundaries
+from carestar.plans.incremental import _VISIT_SCHEMA, IncrementalAdmissionLoader, landed_at_boundaries
 from carestar.sources import landed
 from carestar.streaming import billing, records
 
@@ -135,6 +136,21 @@ def test_incremental_load_equals_one_build_for_any_cut_and_restart(spark):
         assert ids.distinct().count() == ids.count()
 
 
+def test_incremental_load_keeps_visits_by_id_and_keys_those_kept_by_name(spark):
+    rows, copy = _raw_rows()
+    raw = _all_raw(spark, rows + [copy, dict(rows[0], landed_at=rows[11]["landed_at"])])  # both were loaded before
+    want = normalize.build_admission_natural(landed.ingest_records(_all_raw(spark, rows)))
+    first, bounds = tempfile.mkdtemp(prefix="incremental-"), landed_at_boundaries(raw, 2)
+    IncrementalAdmissionLoader(spark, first).run(raw.where("record_id < 6"), bounds[:1])
+    without_ids = os.path.join(tempfile.mkdtemp(prefix="incremental-"), "copy")
+    shutil.copytree(first, without_ids, ignore=shutil.ignore_patterns("keyed_visits"))
+    for root in (first, without_ids):
+        loader = IncrementalAdmissionLoader(spark, root)
+        loader.run(raw, bounds)
+        assert sorted(map(tuple, loader.admissions_natural().collect())) == sorted(map(tuple, want.collect()))
+        assert loader.table("keyed_visits", _VISIT_SCHEMA).where("doctor_id IS NOT NULL").count() == 11
+
+
 def test_incremental_load_takes_late_records_in_a_later_session(spark):
     rows, _ = _raw_rows()
     rows = sorted(rows, key=lambda r: r["landed_at"])
